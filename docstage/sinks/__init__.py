@@ -1,0 +1 @@
+"""Append-only staging tables with atomic commits."""

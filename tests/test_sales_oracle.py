@@ -24,3 +24,18 @@ def test_report_matches_sql(spark, data_dir, scale, name):
     df = getattr(S, name)(spark, folder)
     ok, msg = compare(df, duck(folder), getattr(S, name.upper() + "_SQL"))
     assert ok, msg
+
+
+QUALITY = ["target_keys", "parse_created_days", "duplicate_invoice_lines", "dedupe_invoice_lines",
+           "duplicate_staged_keys"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", QUALITY)
+def test_quality_matches_sql(spark, data_dir, scale, name):
+    from docstage.plans import quality as Q
+
+    folder = os.path.join(data_dir, scale)
+    df = getattr(Q, name)(spark, folder)
+    ok, msg = compare(df, duck(folder), getattr(Q, name.upper() + "_SQL"))
+    assert ok, msg
