@@ -122,11 +122,14 @@ class StagingTable:
         """Append all rows of ``df`` (by column name) in one step. An empty
         batch writes nothing and returns None."""
         pending, rows = self._write_pending(self._conform(df))
-        if rows == 0:
-            self._remove_own(pending)
-            return None
-        name = self._publish(pending, "append", tag)
-        return Commit(name, f"{self.location}/{name}", rows)
+        name = None
+        try:
+            if rows:
+                name = self._publish(pending, "append", tag)
+        finally:
+            if name is None:
+                self._remove_own(pending)
+        return Commit(name, f"{self.location}/{name}", rows) if name else None
 
     def append_groups(self, df: DataFrame, group: str, order: list, tag: str = "run") -> tuple[list[Commit], int]:
         """Write ``df`` once, split by ``group``, then publish each group as
@@ -153,5 +156,10 @@ class StagingTable:
     def replace(self, df: DataFrame, tag: str = "merged") -> Commit:
         """Publish ``df`` as the whole table in one step."""
         pending, rows = self._write_pending(self._conform(df))
-        name = self._publish(pending, "snapshot", tag)
+        name = None
+        try:
+            name = self._publish(pending, "snapshot", tag)
+        finally:
+            if name is None:
+                self._remove_own(pending)
         return Commit(name, f"{self.location}/{name}", rows)

@@ -33,13 +33,14 @@ META_COLUMNS = ["response_id", "run_id", "entity", "page", "attempt", "status",
                 "fetched_at", "landed_at", "body_state", "documents", "_file", "_row"]
 
 
-def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_api_pages(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a landed page log (Parquet) under its declared schema.
 
     Adds the physical position of each row (``_file``, ``_row``), which tells
     apart the identical copies of a response landed twice.
     """
-    df = spark.read.schema(schemas.API_PAGES).parquet(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.schema(schemas.API_PAGES).parquet(*paths)
     return df.select(
         *schemas.names(schemas.API_PAGES),
         F.col("_metadata.file_path").alias("_file"),
