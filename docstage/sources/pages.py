@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from docstage import schemas
 from docstage.functions import values as V
-from docstage.sources.broadcast import join_checked, materialize
+from docstage.sources.broadcast import join_checked, materialize, materialize_counted
 from docstage.session import table_path
 
 MAX_ATTEMPTS = 6  # a page is given up after six rate-limited answers
@@ -90,41 +90,51 @@ def unique_responses(meta: DataFrame) -> DataFrame:
     )
 
 
+OUTCOME_FIELDS = ["attempt", "response_id", "status", "body_state", "documents", "fetched_at", *COPY_KEY]
+
+
+def page_table(meta: DataFrame) -> DataFrame:
+    """One row per (run_id, page) present in the log (pages from 1), with
+    its entity and outcome: among its answers with attempt at most 6, the one
+    with the lowest attempt that is not a 429 (NULL when there is none).
+
+    Works on physical rows: copies of a response are identical, so the least
+    struct is the same with or without them.
+    """
+    answer = (F.col("attempt") <= MAX_ATTEMPTS) & (F.col("status") != 429)
+    o = F.min(F.when(answer, F.struct(*OUTCOME_FIELDS))).alias("o")
+    return meta.filter(F.col("page") >= 1).groupBy("run_id", "page").agg(
+        F.min("entity").alias("entity"), o).select(
+        "run_id", "page", "entity", *[F.col(f"o.{c}").alias(c) for c in OUTCOME_FIELDS])
+
+
 def page_outcomes(responses: DataFrame) -> DataFrame:
-    """The outcome of each (run_id, page): among its answers with attempt at
-    most 6, the one with the lowest attempt that is not a 429."""
-    cand = responses.filter((F.col("attempt") <= MAX_ATTEMPTS) & (F.col("status") != 429))
-    o = F.min(F.struct("attempt", "response_id", "status", "body_state", "documents",
-                       "fetched_at", *COPY_KEY)).alias("o")
-    return cand.groupBy("run_id", "page").agg(o).select(
-        "run_id", "page", *[F.col(f"o.{c}").alias(c) for c in
-                            ["attempt", "response_id", "status", "body_state", "documents",
-                             "fetched_at", *COPY_KEY]])
-
-
-def stop_pages(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Pages with an outcome (see ``page_table``)."""
+    return page_table(responses).filter(F.col("response_id").isNotNull())
+
+
+def stop_pages(pages: DataFrame) -> DataFrame:
     """Per run: the lowest page number, counting from 1, that is not usable,
     with the reason.
 
-    Candidates are pages whose outcome is not usable (or that have no outcome)
-    and page numbers with no response at all; the first missing number is
-    found with an anti-join of ``page + 1`` against the pages present, so a
-    run is never sorted in one task.
+    Candidates are pages whose outcome is not usable (or that have none) and
+    page numbers with no response at all. The first missing number is found
+    with an anti-join of ``page + 1`` (and of 1) against the pages present,
+    and the least candidate per run is a map-side-combined ``min``, so a run
+    is never sorted in one task.
     """
-    present = responses.filter(F.col("page") >= 1).select("run_id", "page").distinct()
-    runs = responses.select("run_id").distinct()
-    nexts = present.select("run_id", (F.col("page") + 1).alias("page")).unionByName(
-        runs.select("run_id", F.lit(1).alias("page")))
+    present = pages.select("run_id", "page")
+    nexts = pages.select("run_id", (F.col("page") + 1).alias("page")).unionByName(
+        pages.select("run_id", F.lit(1).alias("page")))
     missing = nexts.join(present, ["run_id", "page"], "left_anti").select(
         "run_id", "page", F.lit("missing_page").alias("reason"))
-    judged = present.join(outcomes, ["run_id", "page"], "left")
     reason = (
         F.when(F.col("response_id").isNull(), F.lit("rate_limited"))
         .when(F.col("status") != 200, F.lit("server_error"))
         .when(F.col("body_state") == "end", F.lit("end"))
         .when(F.col("body_state") == "bad", F.lit("bad_body"))
     )
-    unusable = judged.select("run_id", "page", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    unusable = pages.select("run_id", "page", reason.alias("reason")).filter(F.col("reason").isNotNull())
     return (
         missing.unionByName(unusable)
         .groupBy("run_id")
@@ -144,7 +154,7 @@ class PageLog:
     def __init__(self, raw: DataFrame, meta: DataFrame | None = None):
         self.raw = raw
         self.spark = raw.sparkSession
-        self.meta = meta if meta is not None else materialize(response_meta(raw))
+        self.meta = meta if meta is not None else materialize(response_meta(raw), "page_meta")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "PageLog":
@@ -157,16 +167,22 @@ class PageLog:
     @cached_property
     def responses(self) -> DataFrame:
         """One row per distinct response."""
-        return materialize(unique_responses(self.meta))
+        return unique_responses(self.meta)
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """One row per page present, with its outcome (materialized: every
+        page decision reads it)."""
+        return materialize(page_table(self.meta), "page_table")
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return page_outcomes(self.responses)
+        return self.pages.filter(F.col("response_id").isNotNull())
 
     @cached_property
     def stops(self) -> DataFrame:
         """One row per run: stop_page and stop_reason."""
-        return materialize(stop_pages(self.responses, self.outcomes))
+        return stop_pages(self.pages)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -190,11 +206,9 @@ class PageLog:
     def kept_pages(self) -> DataFrame:
         """Pages numbered below their run's stop page, with the outcome
         response and its document count."""
-        ents = self.responses.groupBy("run_id").agg(F.min("entity").alias("entity"))
         return (
             self.outcomes.join(self.stops, "run_id")
             .filter((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
-            .join(ents, "run_id")
             .select("run_id", "entity", "page", "response_id", "documents", "fetched_at", *COPY_KEY)
         )
 
@@ -207,38 +221,55 @@ class PageLog:
 
     # -- document pass -------------------------------------------------------
 
-    def _rows_of(self, wanted: DataFrame, base: Column, raw: DataFrame) -> DataFrame:
-        """Physical rows matching ``base`` minus those that pass it but are not
-        in ``wanted`` (copies and superseded answers): ``wanted`` itself,
-        without a join on the wide rows."""
-        meta_base = self.meta.filter(base)
-        excluded = materialize(meta_base.join(wanted.select(*COPY_KEY), COPY_KEY, "left_anti")
-                               .select(*COPY_KEY))
-        return join_checked(raw.filter(base), excluded, COPY_KEY, "left_anti")
+    def _control(self, stops: DataFrame | None, wanted: DataFrame, base: Column, meta: DataFrame):
+        """Materialize, in one job, the small tables that steer the document
+        pass: run stop pages (when given) and the physical rows that pass
+        ``base`` but are not in ``wanted`` (copies and superseded answers)."""
+        excluded = meta.filter(base).join(wanted.select(*COPY_KEY), COPY_KEY, "left_anti").select(
+            F.lit("excl").alias("kind"), F.lit(None).cast("bigint").alias("run_id"),
+            F.lit(None).cast("int").alias("stop_page"), *COPY_KEY)
+        parts = excluded
+        if stops is not None:
+            parts = stops.select(F.lit("stop").alias("kind"), "run_id", "stop_page",
+                                 F.lit(None).cast("string").alias("_file"),
+                                 F.lit(None).cast("long").alias("_row")).unionByName(excluded)
+        control, counts = materialize_counted(parts, ["stop", "excl"], name="page_control")
+        stop_rows = control.filter(F.col("kind") == "stop").select("run_id", "stop_page")
+        excl_rows = control.filter(F.col("kind") == "excl").select(*COPY_KEY)
+        return stop_rows, counts["stop"], excl_rows, counts["excl"]
 
     def kept_responses(self, entities=None, runs: DataFrame | None = None) -> DataFrame:
-        """Raw rows (with bodies) of the chosen copies of kept pages."""
-        raw = self.raw
-        kept = self.kept_pages
-        stops = self.stops
+        """Raw rows (with bodies) of the chosen copies of kept pages.
+
+        A row is read when its run's stop page is above its page (broadcast
+        of one row per run) and it is not on the exclusion list (copies and
+        superseded answers of those pages, broadcast when small).
+        """
+        raw, meta = self.raw, self.meta
+        kept, stops = self.kept_pages, self.stops
         if entities:
             raw = raw.filter(F.col("entity").isin(list(entities)))
+            meta = meta.filter(F.col("entity").isin(list(entities)))
+            kept = kept.filter(F.col("entity").isin(list(entities)))
         if runs is not None:
             kept = kept.join(runs, "run_id", "left_semi")
-            stops = materialize(stops.join(runs, "run_id", "left_semi"))
-        raw = join_checked(raw, stops.select("run_id", "stop_page"), "run_id")
-        meta = self.meta.join(stops.select("run_id", "stop_page"), "run_id")
-        base = ((F.col("status") == 200) & (F.col("attempt") <= MAX_ATTEMPTS)
-                & (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
-        meta_base = meta.filter(base)
-        excluded = materialize(meta_base.join(kept.select(*COPY_KEY), COPY_KEY, "left_anti")
-                               .select(*COPY_KEY))
-        return join_checked(raw.filter(base), excluded, COPY_KEY, "left_anti").drop("stop_page")
-
-    def all_200_responses(self) -> DataFrame:
+            stops = stops.join(runs, "run_id", "left_semi")
+        in_prefix = ((F.col("status") == 200) & (F.col("attempt") <= MAX_ATTEMPTS)
+                     & (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
+        meta_s = meta.join(stops.select("run_id", "stop_page"), "run_id")
+        stop_rows, n_stop, excl_rows, n_excl = self._control(stops, kept, in_prefix, meta_s)
+        rows = join_checked(raw, stop_rows, "run_id", rows=n_stop).filter(in_prefix)
+        return join_checked(rows, excl_rows, COPY_KEY, "left_anti", rows=n_excl).drop("stop_page")
+
+    def all_200_responses(self, entities=None) -> DataFrame:
         """Raw rows of every distinct 200 response (one copy each)."""
+        raw, meta = self.raw, self.meta
+        if entities:
+            raw = raw.filter(F.col("entity").isin(list(entities)))
+            meta = meta.filter(F.col("entity").isin(list(entities)))
         base = F.col("status") == 200
-        return self._rows_of(self.responses.filter(base), base, self.raw)
+        _, _, excl_rows, n_excl = self._control(None, unique_responses(meta).filter(base), base, meta)
+        return join_checked(raw.filter(base), excl_rows, COPY_KEY, "left_anti", rows=n_excl)
 
     def documents(self, entities=None, kept: bool = True, runs: DataFrame | None = None) -> DataFrame:
         """One row per element of ``results``: response_id, run_id, entity,
@@ -247,9 +278,7 @@ class PageLog:
         With ``kept`` only pages the page prefix keeps are read; otherwise
         every distinct 200 response is.
         """
-        rows = self.kept_responses(entities, runs) if kept else self.all_200_responses()
-        if not kept and entities:
-            rows = rows.filter(F.col("entity").isin(list(entities)))
+        rows = self.kept_responses(entities, runs) if kept else self.all_200_responses(entities)
         return explode_results(rows)
 
 
