@@ -48,6 +48,7 @@ class LoadResult:
     ok: bool = True
     error: str | None = None
     commits: list = field(default_factory=list)
+    objects: int = 0
 
 
 @dataclass
@@ -102,22 +103,20 @@ def _keyed_load(log: PageLog, t: Targets, entity: str, key: str, flatten) -> Loa
         "run_id", "response_id", F.col("pos").cast("int").alias("pos"),
         F.lit(None).cast("int").alias("item_pos"), "reason", V.json_text(F.col("doc")).alias("doc"))
     rejected = _write_doc_rejects(t, entity, rejects)
-    rows = flatten(docs.filter(reason.isNull()), carry=["run_id"])
     from pyspark.sql import Observation
 
     seen = Observation()
-    rows = rows.observe(seen, F.count(F.lit(1)).alias("n"))
+    counted = docs.observe(seen, F.count_if(V.is_object(F.col("doc"))).alias("objects"),
+                           F.count_if(reason.isNull()).alias("n"))
+    rows = flatten(counted.filter(reason.isNull()), carry=["run_id"])
     fresh = new_rows_only(rows, stored_keys(t.table.read(), key), key)
     ranked = fresh.join(F.broadcast(_run_rank(log, entity)), "run_id")
     new = first_batch_rows(ranked, key, "_run_order")
     order = run_order(log, entity)
     commits, inserted = t.table.append_groups(new, "run_id", order)
-    try:
-        extracted = int(seen.get["n"])
-    except Exception:
-        extracted = 0
+    extracted = int(seen.get["n"])
     result = LoadResult(entity, t.table.read_commits([c.name for c in commits]), extracted, inserted,
-                        rejected, commits=commits)
+                        rejected, commits=commits, objects=int(seen.get["objects"]))
     _audit(t, result)
     return result
 
@@ -153,12 +152,9 @@ def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) ->
     else:
         c = t.table.append(lines, tag="invoices")
         commits, inserted = ([c], c.rows) if c else ([], 0)
-    try:
-        extracted = int(seen.get["n"])
-    except Exception:
-        extracted = 0
+    extracted = int(seen.get["n"])
     result = LoadResult("invoices", t.table.read_commits([c.name for c in commits]), extracted, inserted,
-                        rejected, commits=commits)
+                        rejected, commits=commits, objects=extracted)
     _audit(t, result)
     return result
 
@@ -214,16 +210,10 @@ def sync_all_entities(spark: SparkSession, folder: str) -> DataFrame:
     log = PageLog.in_folder(spark, folder)
     targets = {e: scratch_targets(spark, folder, schemas.ENTITY_TABLE[e]) for e in schemas.ENTITY_TABLE}
     res = sync_into(log, targets)
-    rows = [(r.entity, r.extracted if r.entity == "invoices" else _objects(log, r.entity) if r.ok else 0,
-             r.inserted, r.rejected, r.ok) for r in res]
+    rows = [(r.entity, r.objects, r.inserted, r.rejected, r.ok) for r in res]
     return spark.createDataFrame(rows, SYNC)
 
 
-def _objects(log: PageLog, entity: str) -> int:
-    """Kept documents of ``entity`` that are JSON objects."""
-    return log.documents([entity]).filter(V.is_object(F.col("doc"))).count()
-
-
 # -- appends and merges ------------------------------------------------------------
 
 def append_staging(spark: SparkSession, folder: str) -> DataFrame:
