@@ -443,6 +443,20 @@ FROM (SELECT DISTINCT * FROM stg_products) WHERE product_stock > 0 AND product_p
 GROUP BY category_name"""
 
 
+ORPHAN_LINE_PRODUCTS_SQL = with_sales_rows("""
+SELECT product_id, count(*) AS lines, min(invoice_day) AS first_day, max(invoice_day) AS last_day
+FROM sales_rows WHERE is_item AND product_id IS NOT NULL
+  AND product_id NOT IN (SELECT product_code FROM stg_products WHERE product_code IS NOT NULL)
+GROUP BY product_id""")
+
+ORPHAN_INVOICE_CUSTOMERS_SQL = with_sales_rows("""
+SELECT customer_id, min(customer_name) AS customer_name, count(DISTINCT invoice_id) AS invoices,
+       count(*) FILTER (WHERE is_item) AS lines
+FROM sales_rows WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id""")
+
+
 # -- approximate reports -------------------------------------------------------------
 
 def approx_distinct_customers_per_month(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:

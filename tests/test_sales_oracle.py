@@ -16,6 +16,18 @@ REPORTS = [
     "backdated_invoices", "city_sales", "product_stock_valuation",
 ]
 
+ORPHANS = ["orphan_line_products", "orphan_invoice_customers"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ORPHANS)
+def test_orphans_match_sql(spark, data_dir, scale, name):
+    from docstage.plans import quality as Q
+
+    folder = os.path.join(data_dir, scale)
+    ok, msg = compare(getattr(Q, name)(spark, folder), duck(folder), getattr(S, name.upper() + "_SQL"))
+    assert ok, msg
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", REPORTS)
@@ -27,7 +39,7 @@ def test_report_matches_sql(spark, data_dir, scale, name):
 
 
 QUALITY = ["target_keys", "parse_created_days", "duplicate_invoice_lines", "dedupe_invoice_lines",
-           "duplicate_staged_keys"]
+           "duplicate_staged_keys", "customer_email_duplicates", "product_code_collisions", "column_null_profile"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
