@@ -108,6 +108,19 @@ def with_items(docs: DataFrame) -> DataFrame:
     )
 
 
+def line_count(doc: Column) -> Column:
+    """Rows ``flatten_invoice_lines`` gives for one document: 0 for a
+    non-object, 1 for a placeholder, else the items before the first bad one."""
+    items = V.as_array(doc, "$.items")
+    first_bad = F.coalesce(F.array_position(F.transform(items, lambda x: item_reason(x).isNotNull()), True),
+                           F.lit(0))
+    n = F.array_size(items)
+    return (F.when(~V.is_object(doc), F.lit(0))
+            .when(items.isNull() | (n == 0), F.lit(1))
+            .when(first_bad > 0, first_bad - 1)
+            .otherwise(n))
+
+
 def invoice_id(doc: Column, response_id: Column, pos: Column) -> Column:
     """Trimmed id; a missing, null or blank id gets one generated id per
     document (hashed from where the document was landed)."""
@@ -199,20 +212,19 @@ def invoice_rejects(docs: DataFrame, carry: list[str] | None = None) -> DataFram
 
     A non-object document gives one row (item_pos NULL, 'not_object'). In an
     object document the first bad item gives one row with its reason and each
-    later item one row with 'after_bad_item'.
+    later item one row with 'after_bad_item'. One pass: each document builds
+    its list of reject rows, which is then exploded.
     """
     keep = list(dict.fromkeys([*(carry or []), "response_id", "pos"]))
-    not_obj = docs.filter(~V.is_object(_doc())).select(
-        *keep, F.lit(None).cast("int").alias("item_pos"), F.lit("not_object").alias("reason"))
-    d = with_items(objects_only(docs)).filter(F.col("first_bad") > 0)
-    tail = F.slice("items", F.col("first_bad"), F.array_size("items") - F.col("first_bad") + 1)
-    e = d.select(*keep, "first_bad", F.posexplode(tail).alias("k", "item"))
-    bad = e.select(
-        *keep,
-        (F.col("first_bad") - 1 + F.col("k")).cast("int").alias("item_pos"),
-        F.when(F.col("k") == 0, item_reason(F.col("item"))).otherwise(F.lit("after_bad_item")).alias("reason"),
-    )
-    return not_obj.unionByName(bad)
+    d = with_items(docs.select(*keep, "doc").withColumn("_obj", V.is_object(_doc())))
+    fb = F.col("first_bad")
+    tail = F.slice("items", fb, F.array_size("items") - fb + 1)
+    from_bad = F.transform(tail, lambda x, k: F.struct(
+        (fb - 1 + k).cast("int").alias("item_pos"),
+        F.when(k == 0, item_reason(x)).otherwise(F.lit("after_bad_item")).alias("reason")))
+    not_obj = F.array(F.struct(F.lit(None).cast("int").alias("item_pos"), F.lit("not_object").alias("reason")))
+    rejects = F.when(~F.col("_obj"), not_obj).when(fb > 0, from_bad)
+    return d.select(*keep, F.explode(rejects).alias("r")).select(*keep, "r.item_pos", "r.reason")
 
 
 def payment_columns(item: Column | None) -> list[Column]:

@@ -3,8 +3,6 @@ invoice and product reports, and the load quarantine."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,7 +238,3 @@ def invoices_up_to_yesterday(spark: SparkSession, folder: str, as_of=AS_OF) -> D
 def invoice_last_line_report(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """As ``invoices_up_to_yesterday`` with only each invoice's last item."""
     return FL.last_line_per_invoice(_report_docs(spark, folder, as_of))
-
-
-def as_of_date(value) -> _dt.date:
-    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))

@@ -32,9 +32,9 @@ from docstage.session import scratch_path, table_path
 from docstage.sinks.staging_table import StagingTable
 from docstage.sources.pages import PageLog
 
-AUDIT = schemas._struct("entity STRING, loaded_at TIMESTAMP, extracted BIGINT, inserted BIGINT, "
+AUDIT = schemas.struct_of("entity STRING, loaded_at TIMESTAMP, extracted BIGINT, inserted BIGINT, "
                         "rejected BIGINT, ok BOOLEAN, error STRING")
-DOC_REJECTS = schemas._struct("entity STRING, run_id BIGINT, response_id BIGINT, pos INT, "
+DOC_REJECTS = schemas.struct_of("entity STRING, run_id BIGINT, response_id BIGINT, pos INT, "
                               "item_pos INT, reason STRING, doc STRING")
 
 
@@ -97,18 +97,18 @@ def _write_doc_rejects(t: Targets, entity: str, rejects: DataFrame) -> int:
 
 
 def _keyed_load(log: PageLog, t: Targets, entity: str, key: str, flatten) -> LoadResult:
-    docs = log.documents([entity])
-    reason = reject_reason(F.col("doc"))
-    rejects = docs.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "run_id", "response_id", F.col("pos").cast("int").alias("pos"),
-        F.lit(None).cast("int").alias("item_pos"), "reason", V.json_text(F.col("doc")).alias("doc"))
-    rejected = _write_doc_rejects(t, entity, rejects)
     from pyspark.sql import Observation
 
+    docs = log.documents([entity])
+    reason = reject_reason(F.col("doc"))
     seen = Observation()
     counted = docs.observe(seen, F.count_if(V.is_object(F.col("doc"))).alias("objects"),
                            F.count_if(reason.isNull()).alias("n"))
-    rows = flatten(counted.filter(reason.isNull()), carry=["run_id"])
+    rejects = counted.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "run_id", "response_id", F.col("pos").cast("int").alias("pos"),
+        F.lit(None).cast("int").alias("item_pos"), "reason", V.json_text(F.col("doc")).alias("doc"))
+    rejected = _write_doc_rejects(t, entity, rejects)
+    rows = flatten(docs.filter(reason.isNull()), carry=["run_id"])
     fresh = new_rows_only(rows, stored_keys(t.table.read(), key), key)
     ranked = fresh.join(F.broadcast(_run_rank(log, entity)), "run_id")
     new = first_batch_rows(ranked, key, "_run_order")
@@ -134,16 +134,16 @@ def load_customers_into(log: PageLog, t: Targets) -> LoadResult:
 def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) -> LoadResult:
     """Append invoice lines; with ``new_only`` only invoices not yet staged,
     run by run in fetch order."""
+    from pyspark.sql import Observation
+
     docs = log.documents(["invoices"])
-    rejects = FL.invoice_rejects(docs, carry=["run_id"]).select(
+    seen = Observation()
+    counted = docs.observe(seen, F.sum(FL.line_count(F.col("doc"))).alias("n"))
+    rejects = FL.invoice_rejects(counted, carry=["run_id"]).select(
         "run_id", "response_id", F.col("pos").cast("int").alias("pos"), "item_pos", "reason",
         F.lit(None).cast("string").alias("doc"))
     rejected = _write_doc_rejects(t, "invoices", rejects)
     lines = FL.flatten_invoice_lines(docs, carry=["run_id"])
-    from pyspark.sql import Observation
-
-    seen = Observation()
-    lines = lines.observe(seen, F.count(F.lit(1)).alias("n"))
     if new_only:
         fresh = new_rows_only(lines, stored_keys(t.table.read(), "invoice_id"), "invoice_id")
         ranked = fresh.join(F.broadcast(_run_rank(log, "invoices")), "run_id")
@@ -152,7 +152,7 @@ def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) ->
     else:
         c = t.table.append(lines, tag="invoices")
         commits, inserted = ([c], c.rows) if c else ([], 0)
-    extracted = int(seen.get["n"])
+    extracted = int(seen.get["n"] or 0)
     result = LoadResult("invoices", t.table.read_commits([c.name for c in commits]), extracted, inserted,
                         rejected, commits=commits, objects=extracted)
     _audit(t, result)
@@ -184,7 +184,7 @@ def load_invoice_lines_new_only(spark: SparkSession, folder: str) -> DataFrame:
                                    scratch_targets(spark, folder, "stg_invoice_lines"), new_only=True).appended
 
 
-SYNC = schemas._struct("entity STRING, extracted BIGINT, inserted BIGINT, rejected BIGINT, ok BOOLEAN")
+SYNC = schemas.struct_of("entity STRING, extracted BIGINT, inserted BIGINT, rejected BIGINT, ok BOOLEAN")
 
 
 def sync_into(log: PageLog, targets: dict[str, Targets]) -> list[LoadResult]:

@@ -9,7 +9,7 @@ _TYPES = {"STRING": StringType(), "BIGINT": LongType(), "INT": IntegerType(), "D
           "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampType()}
 
 
-def _struct(columns: str) -> StructType:
+def struct_of(columns: str) -> StructType:
     """StructType from ``"name TYPE, name TYPE, ..."`` with the simple types above."""
     fields = []
     for part in columns.split(","):
@@ -17,12 +17,12 @@ def _struct(columns: str) -> StructType:
         fields.append(StructField(name, _TYPES[kind], True))
     return StructType(fields)
 
-API_PAGES = _struct(
+API_PAGES = struct_of(
     "response_id BIGINT, run_id BIGINT, entity STRING, page INT, attempt INT, "
     "status INT, request_url STRING, fetched_at TIMESTAMP, landed_at TIMESTAMP, body STRING"
 )
 
-PRODUCTS = _struct(
+PRODUCTS = struct_of(
     "product_id STRING, product_code STRING, product_name STRING, product_price DOUBLE, "
     "product_cost DOUBLE, product_stock BIGINT, product_status BOOLEAN, category_name STRING, "
     "product_type STRING, tax_classification STRING, tax_included INT, unit_label STRING, "
@@ -30,7 +30,7 @@ PRODUCTS = _struct(
     "warehouse_count BIGINT"
 )
 
-CUSTOMERS = _struct(
+CUSTOMERS = struct_of(
     "customer_id STRING, customer_type STRING, customer_identification STRING, "
     "customer_name STRING, customer_active BOOLEAN, customer_vat_responsible BOOLEAN, "
     "customer_id_type_name STRING, customer_fiscal_responsibility_name STRING, "
@@ -38,7 +38,7 @@ CUSTOMERS = _struct(
     "customer_phone_number STRING, customer_email STRING"
 )
 
-INVOICE_LINES = _struct(
+INVOICE_LINES = struct_of(
     "invoice_id STRING, item_id STRING, invoice_number STRING, invoice_date STRING, "
     "status STRING, created_date STRING, customer_id STRING, customer_name STRING, "
     "customer_email STRING, customer_phone STRING, seller_name STRING, warehouse_name STRING, "
@@ -47,7 +47,7 @@ INVOICE_LINES = _struct(
     "document_type STRING, notes STRING"
 )
 
-INVOICE_PAYMENTS = _struct(
+INVOICE_PAYMENTS = struct_of(
     "invoice_id STRING, invoice_number STRING, invoice_date STRING, invoice_total DOUBLE, "
     "seller_id STRING, customer_id STRING, customer_identification STRING, "
     "payment_method STRING, payment_value DOUBLE, item_id STRING, item_code STRING, "

@@ -11,6 +11,10 @@ or all of a batch. One writer per table is assumed.
 Committed folders are named ``<seq>-<kind>-<tag>``: ``append`` adds rows;
 ``snapshot`` replaces everything before it (the merged-state jobs use it to
 swap in a new version of the table in one step).
+
+A table may be split by one column (``split_by``): each commit then holds
+one ``_split=<value>`` folder per value (the column stays in the files too),
+and readers can ask for some values only, reading just those folders.
 """
 
 from __future__ import annotations
@@ -37,11 +41,13 @@ class Commit:
 
 
 class StagingTable:
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, base: list[str] | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, base: list[str] | None = None,
+                 split_by: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.base = list(base or [])
+        self.split_by = split_by
 
     # -- file system ---------------------------------------------------------
 
@@ -79,24 +85,48 @@ class StagingTable:
 
     # -- reading ---------------------------------------------------------------
 
-    def paths(self) -> list[str]:
+    def _leaves(self, names: list[str], values=None) -> list[str]:
+        """Folders holding the files of ``names`` (split folders when the
+        table is split, only those of ``values`` when given)."""
+        if not self.split_by:
+            return [f"{self.location}/{n}" for n in names]
+        wanted = None if values is None else {f"_split={v}" for v in values}
+        out = []
+        for n in names:
+            fs, p = self._fs(f"{self.location}/{n}")
+            for st in fs.listStatus(p):
+                leaf = st.getPath().getName()
+                if st.isDirectory() and leaf.startswith("_split=") and (wanted is None or leaf in wanted):
+                    out.append(f"{self.location}/{n}/{leaf}")
+        return out
+
+    def paths(self, values=None) -> list[str]:
         names = self.committed()
         snaps = [i for i, n in enumerate(names) if n.split("-")[1] == "snapshot"]
         if snaps:
-            return [f"{self.location}/{n}" for n in names[snaps[-1]:]]
-        return self.base + [f"{self.location}/{n}" for n in names]
+            return self._leaves(names[snaps[-1]:], values)
+        return self.base + self._leaves(names, values)
 
-    def read(self) -> DataFrame:
-        """The table as of now: base (unless replaced) plus committed batches."""
-        paths = self.paths()
+    def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_commits(self, names: list[str]) -> DataFrame:
-        if not names:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{n}" for n in names])
+    def read(self, values=None) -> DataFrame:
+        """The table as of now: base (unless replaced) plus committed batches
+        (of the given split values only, when asked)."""
+        return self._read(self.paths(values))
+
+    def read_commits(self, names: list[str], values=None) -> DataFrame:
+        return self._read(self._leaves(names, values))
+
+    def paths_of(self, names: list[str]) -> list[str]:
+        """File folders of the given commits."""
+        return self._leaves(names)
+
+    def split_values(self, names: list[str]) -> list[str]:
+        """Split values present in the given commits (from folder names)."""
+        return sorted({p.rsplit("_split=", 1)[1] for p in self._leaves(names)})
 
     # -- writing ---------------------------------------------------------------
 
@@ -105,6 +135,9 @@ class StagingTable:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def _write_pending(self, df: DataFrame, partition: str | None = None) -> tuple[str, int]:
+        if partition is None and self.split_by:
+            df = df.withColumn("_split", F.col(self.split_by))
+            partition = "_split"
         pending = f"{self.location}/_pending-{uuid.uuid4().hex}"
         obs = Observation()
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))

@@ -108,11 +108,6 @@ def page_table(meta: DataFrame) -> DataFrame:
         "run_id", "page", "entity", *[F.col(f"o.{c}").alias(c) for c in OUTCOME_FIELDS])
 
 
-def page_outcomes(responses: DataFrame) -> DataFrame:
-    """Pages with an outcome (see ``page_table``)."""
-    return page_table(responses).filter(F.col("response_id").isNotNull())
-
-
 def stop_pages(pages: DataFrame) -> DataFrame:
     """Per run: the lowest page number, counting from 1, that is not usable,
     with the reason.
@@ -238,7 +233,8 @@ class PageLog:
         excl_rows = control.filter(F.col("kind") == "excl").select(*COPY_KEY)
         return stop_rows, counts["stop"], excl_rows, counts["excl"]
 
-    def kept_responses(self, entities=None, runs: DataFrame | None = None) -> DataFrame:
+    def kept_responses(self, entities=None, runs: DataFrame | None = None,
+                       pages: DataFrame | None = None) -> DataFrame:
         """Raw rows (with bodies) of the chosen copies of kept pages.
 
         A row is read when its run's stop page is above its page (broadcast
@@ -254,11 +250,15 @@ class PageLog:
         if runs is not None:
             kept = kept.join(runs, "run_id", "left_semi")
             stops = stops.join(runs, "run_id", "left_semi")
+        if pages is not None:
+            kept = kept.join(pages, ["run_id", "page"], "left_semi")
         in_prefix = ((F.col("status") == 200) & (F.col("attempt") <= MAX_ATTEMPTS)
                      & (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
         meta_s = meta.join(stops.select("run_id", "stop_page"), "run_id")
         stop_rows, n_stop, excl_rows, n_excl = self._control(stops, kept, in_prefix, meta_s)
         rows = join_checked(raw, stop_rows, "run_id", rows=n_stop).filter(in_prefix)
+        if pages is not None:
+            rows = rows.join(F.broadcast(pages.select("run_id", "page")), ["run_id", "page"], "left_semi")
         return join_checked(rows, excl_rows, COPY_KEY, "left_anti", rows=n_excl).drop("stop_page")
 
     def all_200_responses(self, entities=None) -> DataFrame:
@@ -271,14 +271,16 @@ class PageLog:
         _, _, excl_rows, n_excl = self._control(None, unique_responses(meta).filter(base), base, meta)
         return join_checked(raw.filter(base), excl_rows, COPY_KEY, "left_anti", rows=n_excl)
 
-    def documents(self, entities=None, kept: bool = True, runs: DataFrame | None = None) -> DataFrame:
+    def documents(self, entities=None, kept: bool = True, runs: DataFrame | None = None,
+                  pages: DataFrame | None = None) -> DataFrame:
         """One row per element of ``results``: response_id, run_id, entity,
         page, fetched_at, pos (0-based) and doc (VARIANT).
 
-        With ``kept`` only pages the page prefix keeps are read; otherwise
-        every distinct 200 response is.
+        With ``kept`` only pages the page prefix keeps are read (optionally
+        only those of ``runs`` or of the (run_id, page) rows of ``pages``,
+        which must be small); otherwise every distinct 200 response is.
         """
-        rows = self.kept_responses(entities, runs) if kept else self.all_200_responses(entities)
+        rows = self.kept_responses(entities, runs, pages) if kept else self.all_200_responses(entities)
         return explode_results(rows)
 
 

@@ -29,8 +29,7 @@ class InvoiceLineStream:
     def _emit(self, log, touched, fresh, tag):
         if PageStream._done(self.sink, tag):
             return
-        docs = log.documents(["invoices"], runs=touched).join(
-            fresh.select("run_id", "page"), ["run_id", "page"], "left_semi")
+        docs = log.documents(["invoices"], runs=touched, pages=fresh.select("run_id", "page"))
         if not PageStream._done(self.rejects, tag):
             rej = FL.invoice_rejects(docs, carry=["run_id"]).select(
                 F.lit("invoices").alias("entity"), "run_id", "response_id", F.col("pos").cast("int").alias("pos"),
@@ -54,8 +53,7 @@ class NewProductStream:
     def _emit(self, log, touched, fresh, tag):
         if PageStream._done(self.sink, tag):
             return
-        docs = log.documents(["products"], runs=touched).join(
-            fresh.select("run_id", "page"), ["run_id", "page"], "left_semi")
+        docs = log.documents(["products"], runs=touched, pages=fresh.select("run_id", "page"))
         reason = reject_reason(F.col("doc"))
         if not PageStream._done(self.rejects, tag):
             rej = docs.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(

@@ -6,11 +6,14 @@ micro-batch runs in ``foreachBatch`` and keeps its state in tables under the
 stream's state folder:
 
 * ``responses``: the distinct responses seen so far (a response landed twice
-  is recorded once);
+  is recorded once), split by run;
+* ``meta``: their narrow metadata (body class and document count), split by
+  run, so page decisions never parse a body twice;
 * ``emitted``: the kept pages already emitted.
 
-For every batch: record its new responses, re-derive the page prefix for
-the runs it touched only, and emit the documents of pages that became kept.
+For every batch: record its new responses and their metadata, re-derive
+the page prefix for the runs it touched only (reading only those runs' split
+folders), and parse only the bodies of pages that became kept.
 Every step is an atomic commit tagged with the batch id, so a batch replayed
 after a stop or a lost executor skips what it already did: nothing is lost
 and nothing is written twice, whatever the batching.
@@ -25,9 +28,12 @@ from pyspark.sql import functions as F
 
 from docstage import schemas
 from docstage.sinks.staging_table import StagingTable
-from docstage.sources.pages import PageLog, read_api_pages
+from docstage.sources.pages import PageLog, read_api_pages, response_meta
 
-EMITTED = schemas._struct("run_id BIGINT, page INT, response_id BIGINT")
+EMITTED = schemas.struct_of("run_id BIGINT, page INT, response_id BIGINT")
+META = schemas.struct_of("response_id BIGINT, run_id BIGINT, entity STRING, page INT, attempt INT, status INT, "
+                         "fetched_at TIMESTAMP, landed_at TIMESTAMP, body_state STRING, documents INT, "
+                         "_file STRING, _row BIGINT")
 
 
 class PageStream:
@@ -36,7 +42,8 @@ class PageStream:
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.responses = StagingTable(spark, f"{self.root}/responses", schemas.API_PAGES)
+        self.responses = StagingTable(spark, f"{self.root}/responses", schemas.API_PAGES, split_by="run_id")
+        self.meta = StagingTable(spark, f"{self.root}/meta", META, split_by="run_id")
         self.emitted = StagingTable(spark, f"{self.root}/emitted", EMITTED)
 
     @staticmethod
@@ -52,30 +59,33 @@ class PageStream:
         return [n for n in table.committed() if n.rsplit("-", 1)[-1] < limit]
 
     def record(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Commit the batch's responses not seen before; returns the names of
-        this batch's commit (possibly from an earlier attempt)."""
+        """Commit the batch's responses not seen before, and their metadata;
+        returns the names of this batch's response commit (possibly from an
+        earlier attempt of the same batch)."""
         tag = self.tag(batch_id)
         done = self._done(self.responses, tag)
-        if done:
-            return done
-        seen = self.responses.read_commits(self._before(self.responses, batch_id)).select("response_id")
-        rows = batch.select(*schemas.names(schemas.API_PAGES))
-        new = rows.join(seen, "response_id", "left_anti").dropDuplicates(["response_id"])
-        c = self.responses.append(new, tag=tag)
-        return [c.name] if c else []
+        if not done:
+            seen = self.responses.read_commits(self._before(self.responses, batch_id)).select("response_id")
+            rows = batch.select(*schemas.names(schemas.API_PAGES))
+            new = rows.join(seen, "response_id", "left_anti").dropDuplicates(["response_id"])
+            c = self.responses.append(new, tag=tag)
+            done = [c.name] if c else []
+        if done and not self._done(self.meta, tag):
+            written = read_api_pages(self.spark, self.responses.paths_of(done))
+            self.meta.append(response_meta(written), tag=tag)
+        return done
 
     def newly_kept(self, batch_id: int, commit: list[str]):
         """(PageLog over the touched runs, touched runs, pages kept now but
         not emitted by earlier batches)."""
         if not commit:
             return None, None, None
-        touched = self.responses.read_commits(commit).select("run_id").distinct()
-        paths = [f"{self.responses.location}/{n}" for n in self.responses.committed()]
-        raw = read_api_pages(self.spark, paths).join(touched, "run_id", "left_semi")
-        log = PageLog(raw)
-        kept = log.kept_pages.join(touched, "run_id", "left_semi")
+        runs = self.responses.split_values(commit)
+        touched = self.spark.createDataFrame([(int(r),) for r in runs], "run_id bigint")
+        raw = read_api_pages(self.spark, self.responses.paths(runs))
+        log = PageLog(raw, meta=self.meta.read(runs))
         before = self.emitted.read_commits(self._before(self.emitted, batch_id)).select("run_id", "page")
-        fresh = kept.join(before, ["run_id", "page"], "left_anti")
+        fresh = log.kept_pages.join(before, ["run_id", "page"], "left_anti")
         return log, touched, fresh
 
     def process(self, batch: DataFrame, batch_id: int,

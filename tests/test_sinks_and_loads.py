@@ -13,7 +13,7 @@ from docstage.sinks.staging_table import StagingTable
 from docstage.sources.pages import PageLog
 from tests.conftest import land, page_row, results_body
 
-SMALL = schemas._struct("k STRING, v BIGINT")
+SMALL = schemas.struct_of("k STRING, v BIGINT")
 
 
 def pending_dirs(path):
@@ -123,3 +123,27 @@ def test_runs_are_loaded_in_fetch_order(spark, tmp_dir):
     got = sorted((x.product_id, x.product_name) for x in r.appended.collect())
     assert got == [("p1", "early"), ("p2", "")]
     assert len(t.table.committed()) == 1
+
+
+def test_sync_audit_counts(spark, data_dir):
+    from tests import bruteforce as B
+    from tests.test_page_log_bruteforce import rows_of
+
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = rows_of(folder)
+    ent = {r["response_id"]: r["entity"] for r in rows}
+    _, _, docs = B.page_log(rows)
+    want = {}
+    for e in ("customers", "products"):
+        ds = [d for rid, _, d in docs if ent[rid] == e]
+        objects = [d for d in ds if isinstance(d, dict)]
+        want[e] = (len(objects), len(ds) - sum(1 for d in objects if d.get("id") is not None))
+    inv = [d for rid, _, d in docs if ent[rid] == "invoices"]
+    want["invoices"] = (sum(len(B.invoice_lines(d)) for d in inv), None)
+    got = {r.entity: r for r in L.sync_all_entities(spark, folder).collect()}
+    assert set(got) == {"customers", "products", "invoices"} and all(r.ok for r in got.values())
+    for e, (extracted, rejected) in want.items():
+        assert got[e].extracted == extracted, e
+        if rejected is not None:
+            assert got[e].rejected == rejected, e
+    assert got["invoices"].inserted == got["invoices"].extracted
