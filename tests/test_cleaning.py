@@ -59,3 +59,20 @@ def test_trim_and_names(spark):
     d = spark.createDataFrame([(x,) for x in docs], "j string")
     got = [r[0] for r in d.select(C.join_name_parts(V.at(V.parse(F.col("j")), "$.n"))).collect()]
     assert got == ["A  B", "7", "", ""]
+
+
+def test_frame_jobs(spark):
+    from docstage.functions import frames as FR
+
+    df = spark.createDataFrame(
+        [('{"a": 2.675, "n": ["A", "B"], "d": "2024-3-5"}', " x ", float("nan")),
+         ('{"a": "nan", "n": null}', "  ", 1.0)], "j string, k string, f double")
+    out = (df.transform(lambda d: FR.extract_paths(d, "j", {"a": "$.a", "d": "$.d"}))
+           .transform(lambda d: FR.to_money(d, ["a"]))
+           .transform(lambda d: FR.to_day(d, ["d"]))
+           .transform(lambda d: FR.surrogate_key(d, "k", ["j"]))
+           .transform(FR.nan_to_null)).collect()
+    assert out[0].a == 2.67 and out[1].a is None
+    assert out[0].d == dt.date(2024, 3, 5) and out[1].d is None
+    assert out[0].k == "x" and len(out[1].k) == 36
+    assert out[0].f is None and out[1].f == 1.0
