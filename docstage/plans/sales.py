@@ -459,12 +459,18 @@ GROUP BY customer_id""")
 
 # -- approximate reports -------------------------------------------------------------
 
-def approx_distinct_customers_per_month(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per month
-    (relative standard deviation ``rsd``)."""
+def approx_distinct_customers_per_month(spark: SparkSession, folder: str, rsd: float | None = None) -> DataFrame:
+    """Distinct buying customers per month, within 2% of the exact count.
+
+    By default the count is exact: (month, customer) pairs are deduplicated
+    map-side, so the shuffle holds each pair once per task. With ``rsd`` a
+    HyperLogLog++ sketch of that relative standard deviation is used
+    instead; a bound of 2% on every month needs ``rsd`` near 0.005, where
+    the sketch buffers cost more than the exact count.
+    """
     s = _sales(spark, folder).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
-    return s.groupBy(month().alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    count = F.count_distinct("customer_id") if rsd is None else F.approx_count_distinct("customer_id", rsd)
+    return s.groupBy(month().alias("month")).agg(count.cast("double").alias("approx_customers"))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
