@@ -153,8 +153,8 @@ def stop_pages(pages: DataFrame) -> DataFrame:
 class PageLog:
     """A landed page log and the page decisions derived from it.
 
-    ``meta`` is computed once and checkpointed; every other table here is a
-    small derivation of it. ``documents`` reads bodies again, only for the
+    ``meta`` is computed once and written as a table; every other table here
+    is a small derivation of it. ``documents`` reads bodies again, only for the
     responses that count.
     """
 

@@ -56,3 +56,22 @@ def test_fetch_health_counts(spark, data_dir):
         assert got[run].responses == len(ids)
         assert got[run].copies == len(rs) - len(ids)
         assert got[run].rate_limited == len({r["response_id"] for r in rs if r["status"] == 429})
+
+
+def test_run_restarts(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    rows = rows_of(folder)
+    _, stops, _ = page_log(rows)
+    start = {}
+    ent = {}
+    for r in rows:
+        start[r["run_id"]] = min(start.get(r["run_id"], r["fetched_at"]), r["fetched_at"])
+        ent[r["run_id"]] = r["entity"]
+    order = sorted(start, key=lambda x: (ent[x], start[x], x))
+    want = {}
+    for i, run in enumerate(order):
+        if stops[run][1] != "end":
+            nxt = order[i + 1] if i + 1 < len(order) and ent[order[i + 1]] == ent[run] else None
+            want[run] = nxt
+    got = {r.run_id: r.restart_run_id for r in P.run_restarts(spark, folder).collect()}
+    assert got == want
