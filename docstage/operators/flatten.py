@@ -128,7 +128,13 @@ def invoice_id(doc: Column, response_id: Column, pos: Column) -> Column:
     return F.when(t.isNull() | (t == ""), C.uuid_from(F.lit("invoice"), response_id, pos)).otherwise(t)
 
 
+HEADER_FIELDS = ["invoice_id", "invoice_number", "invoice_date", "status", "created_date", "customer_id",
+                 "customer_name", "customer_email", "customer_phone", "seller_name", "warehouse_name",
+                 "reference_number", "document_type", "notes"]
+
+
 def invoice_header_columns() -> list[Column]:
+    """The invoice header fields, in ``HEADER_FIELDS`` order."""
     return [
         invoice_id(_doc(), F.col("response_id"), F.col("pos")).alias("invoice_id"),
         V.text(V.first_truthy(_v("$.document_number"), _v("$.number"))).alias("invoice_number"),
@@ -156,14 +162,18 @@ def flatten_invoice_lines(docs: DataFrame, carry: list[str] | None = None,
     not an array or empty gives one placeholder row (item_id '0', item fields
     NULL, measures 0.0). With ``scalar_price`` a bare-number price is read as
     the price instead of 0.0. Needs ``response_id`` and ``pos`` in ``docs``.
+
+    The header is read once per document, before the items are unnested, and
+    the document itself is dropped before the unnest, so each line carries
+    only its item.
     """
     carry = carry or []
     keep = list(dict.fromkeys([*carry, "response_id", "pos"]))
     d = with_items(objects_only(docs)).filter(F.col("first_bad") != 1)
     n_good = F.when(F.col("first_bad") > 1, F.col("first_bad") - 1).otherwise(F.array_size("items"))
     good = F.when(F.array_size("items") > 0, F.slice("items", F.lit(1), n_good))
-    header = d.select(*keep, "doc", good.alias("good"))
-    lines = header.select(*keep, "doc", F.posexplode_outer("good").alias("item_pos", "item"))
+    header = d.select(*keep, *invoice_header_columns(), good.alias("good"))
+    lines = header.select(*keep, *HEADER_FIELDS, F.posexplode_outer("good").alias("item_pos", "item"))
     x = F.col("item")
     placeholder = F.col("item_pos").isNull()
     price = V.at(x, "$.price.value")
@@ -173,7 +183,6 @@ def flatten_invoice_lines(docs: DataFrame, carry: list[str] | None = None,
     def measure(path: str) -> Column:
         return F.when(placeholder, F.lit(0.0)).otherwise(C.measure_or_zero(V.at(x, path)))
 
-    cols = invoice_header_columns()
     item_cols = {
         "item_id": F.when(placeholder, F.lit("0")).otherwise(C.blank_to_default(V.text(x, "$.id"), "0")),
         "product_id": V.text(x, "$.code"),
@@ -184,13 +193,9 @@ def flatten_invoice_lines(docs: DataFrame, carry: list[str] | None = None,
         "item_tax": F.when(placeholder, F.lit(0.0)).otherwise(C.number_or_zero(V.at(x, "$.taxes[0].value"))),
         "item_discount": measure("$.discount"),
     }
-    header_named = {name: col for name, col in zip(
-        ["invoice_id", "invoice_number", "invoice_date", "status", "created_date", "customer_id",
-         "customer_name", "customer_email", "customer_phone", "seller_name", "warehouse_name",
-         "reference_number", "document_type", "notes"], cols)}
     out = []
     for f in schemas.INVOICE_LINES.fields:
-        c = item_cols.get(f.name, header_named.get(f.name))
+        c = item_cols[f.name] if f.name in item_cols else F.col(f.name)
         out.append(c.cast(f.dataType).alias(f.name))
     return lines.select(*carry, *out)
 
@@ -227,16 +232,12 @@ def invoice_rejects(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     return d.select(*keep, F.explode(rejects).alias("r")).select(*keep, "r.item_pos", "r.reason")
 
 
-def payment_columns(item: Column | None) -> list[Column]:
-    """The 15 payments-report columns; ``item`` NULL gives NULL item fields."""
-    x = item
+PAYMENT_HEADER = ["invoice_id", "invoice_number", "invoice_date", "invoice_total", "seller_id", "customer_id",
+                  "customer_identification", "payment_method", "payment_value"]
+PAYMENT_ITEM = ["item_id", "item_code", "item_quantity", "item_price", "item_description", "item_total"]
 
-    def it(path: str) -> Column:
-        return V.text(x, path) if x is not None else F.lit(None).cast("string")
-
-    def num(path: str) -> Column:
-        return V.number_or_null(V.at(x, path)) if x is not None else F.lit(None).cast("double")
 
+def payment_header_columns() -> list[Column]:
     return [
         _t("$.id").alias("invoice_id"),
         _t("$.number").alias("invoice_number"),
@@ -247,30 +248,39 @@ def payment_columns(item: Column | None) -> list[Column]:
         _t("$.customer.identification").alias("customer_identification"),
         _t("$.payments[0].name").alias("payment_method"),
         V.number_or_null(_v("$.payments[0].value")).alias("payment_value"),
-        it("$.id").alias("item_id"),
-        it("$.code").alias("item_code"),
-        num("$.quantity").alias("item_quantity"),
-        num("$.price").alias("item_price"),
-        it("$.description").alias("item_description"),
-        num("$.total").alias("item_total"),
+    ]
+
+
+def payment_item_columns(x: Column) -> list[Column]:
+    """Raw item fields; an element that is not an object gives NULLs."""
+    return [
+        V.text(x, "$.id").alias("item_id"),
+        V.text(x, "$.code").alias("item_code"),
+        V.number_or_null(V.at(x, "$.quantity")).alias("item_quantity"),
+        V.number_or_null(V.at(x, "$.price")).alias("item_price"),
+        V.text(x, "$.description").alias("item_description"),
+        V.number_or_null(V.at(x, "$.total")).alias("item_total"),
     ]
 
 
 def flatten_invoice_payments(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per element of items (all of them, no defaults or id repair),
     with header total, raw seller and first payment; one row with NULL item
-    fields when items is missing, not an array or empty."""
+    fields when items is missing, not an array or empty. The header is read
+    once per document, before the items are unnested."""
     carry = carry or []
-    d = objects_only(docs).select(*carry, "doc", V.as_array(_doc(), "$.items").alias("items"))
-    d = d.select(*carry, "doc", F.when(F.array_size("items") > 0, F.col("items")).alias("items"))
-    e = d.select(*carry, "doc", F.explode_outer("items").alias("item"))
-    return e.select(*carry, *payment_columns(F.col("item")))
+    items = V.as_array(_doc(), "$.items")
+    d = objects_only(docs).select(*carry, *payment_header_columns(),
+                                  F.when(F.array_size(items) > 0, items).alias("items"))
+    e = d.select(*carry, *PAYMENT_HEADER, F.explode_outer("items").alias("item"))
+    return e.select(*carry, *PAYMENT_HEADER, *payment_item_columns(F.col("item")))
 
 
 def last_line_per_invoice(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """The payments report keeping only each invoice's last item in array
     order (or the NULL-item row); no explode and no shuffle."""
     carry = carry or []
-    d = objects_only(docs).select(*carry, "doc", V.as_array(_doc(), "$.items").alias("items"))
-    last = F.when(F.array_size("items") > 0, F.element_at("items", -1))
-    return d.select(*carry, "doc", last.alias("item")).select(*carry, *payment_columns(F.col("item")))
+    items = V.as_array(_doc(), "$.items")
+    last = F.when(F.array_size(items) > 0, F.element_at(items, -1))
+    d = objects_only(docs).select(*carry, *payment_header_columns(), last.alias("item"))
+    return d.select(*carry, *PAYMENT_HEADER, *payment_item_columns(F.col("item")))

@@ -9,6 +9,9 @@ All reports are grouped aggregations that combine partially on the map side,
 so the walk-in customer or a leading product code (a large share of all
 lines) never lands whole in one task. Each ``*_SQL`` constant states the same
 result for DuckDB over the staging tables; the test suite compares the two.
+
+Every report takes an optional ``sales`` DataFrame: write ``sales_rows`` once
+and pass it to each report, so the deduplication of the line table runs once.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def with_sales_rows(sql: str) -> str:
     return f"WITH sales_rows AS ({SALES_ROWS_SQL})\n{sql}"
 
 
-def _sales(spark, folder) -> DataFrame:
+def _sales(spark, folder, sales) -> DataFrame:
     return sales_frame(spark, folder)
 
 
@@ -90,9 +93,9 @@ def _with_product_attr(sales: DataFrame, products: DataFrame, column: str) -> Da
 
 # -- reports -------------------------------------------------------------------
 
-def sales_by_product_code(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_product_code(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Lines, invoices, quantity, revenue and tax per product code."""
-    s = _sales(spark, folder).filter(F.col("is_item") & F.col("product_id").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("is_item") & F.col("product_id").isNotNull())
     return s.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_id").alias("invoices"),
         F.sum("item_quantity").alias("quantity"), F.sum("item_total").alias("revenue"),
@@ -105,9 +108,9 @@ SELECT product_id, count(*) AS lines, count(DISTINCT invoice_id) AS invoices,
 FROM sales_rows WHERE is_item AND product_id IS NOT NULL GROUP BY product_id""")
 
 
-def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_category(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Lines, quantity, revenue and distinct codes per product category."""
-    s = _with_product_attr(_sales(spark, folder).filter("is_item"),
+    s = _with_product_attr(_sales(spark, folder, sales).filter("is_item"),
                            read_staging(spark, folder, "stg_products"), "category_name")
     return s.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("item_quantity").alias("quantity"),
@@ -123,9 +126,9 @@ FROM sales_rows s LEFT JOIN cat c ON s.product_id = c.product_code
 WHERE is_item GROUP BY c.category_name""")
 
 
-def sales_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_brand(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Lines, revenue and invoices per product brand."""
-    s = _with_product_attr(_sales(spark, folder).filter("is_item"),
+    s = _with_product_attr(_sales(spark, folder, sales).filter("is_item"),
                            read_staging(spark, folder, "stg_products"), "brand")
     return s.groupBy("brand").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("item_total").alias("revenue"),
@@ -140,9 +143,9 @@ FROM sales_rows s LEFT JOIN b ON s.product_id = b.product_code
 WHERE is_item GROUP BY b.brand""")
 
 
-def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Invoices, lines, revenue, tax and discount per invoice day."""
-    s = _sales(spark, folder).filter(F.col("invoice_day").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("invoice_day").isNotNull())
     return s.groupBy("invoice_day").agg(
         F.count_distinct("invoice_id").alias("invoices"), F.count_if("is_item").alias("lines"),
         F.sum("item_total").alias("revenue"), F.sum("item_tax").alias("tax"),
@@ -155,9 +158,9 @@ SELECT invoice_day, count(DISTINCT invoice_id) AS invoices, count(*) FILTER (WHE
 FROM sales_rows WHERE invoice_day IS NOT NULL GROUP BY invoice_day""")
 
 
-def monthly_sales_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales_by_seller(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Invoices and revenue per month and seller (a NULL seller is a group)."""
-    s = _sales(spark, folder).filter(F.col("invoice_day").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("invoice_day").isNotNull())
     return s.groupBy(month().alias("month"), "seller_name").agg(
         F.count_distinct("invoice_id").alias("invoices"), F.sum("item_total").alias("revenue"))
 
@@ -168,9 +171,9 @@ SELECT date_trunc('month', invoice_day)::DATE AS month, seller_name,
 FROM sales_rows WHERE invoice_day IS NOT NULL GROUP BY 1, 2""")
 
 
-def sales_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_warehouse(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Invoices, lines and revenue per warehouse."""
-    return _sales(spark, folder).groupBy("warehouse_name").agg(
+    return _sales(spark, folder, sales).groupBy("warehouse_name").agg(
         F.count_distinct("invoice_id").alias("invoices"), F.count_if("is_item").alias("lines"),
         F.sum("item_total").alias("revenue"))
 
@@ -181,9 +184,9 @@ SELECT warehouse_name, count(DISTINCT invoice_id) AS invoices, count(*) FILTER (
 FROM sales_rows GROUP BY warehouse_name""")
 
 
-def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_sales_summary(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Per customer: invoices, lines, revenue, first and last invoice day."""
-    s = _sales(spark, folder).filter(F.col("customer_id").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull())
     return s.groupBy("customer_id").agg(
         F.count_distinct("invoice_id").alias("invoices"), F.count_if("is_item").alias("lines"),
         F.sum("item_total").alias("revenue"), F.min("invoice_day").alias("first_day"),
@@ -196,9 +199,9 @@ SELECT customer_id, count(DISTINCT invoice_id) AS invoices, count(*) FILTER (WHE
 FROM sales_rows WHERE customer_id IS NOT NULL GROUP BY customer_id""")
 
 
-def top_products_per_month(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def top_products_per_month(spark: SparkSession, folder: str, k: int = 10, sales: DataFrame | None = None) -> DataFrame:
     """The ``k`` product codes with the highest revenue in each month."""
-    s = _sales(spark, folder).filter(
+    s = _sales(spark, folder, sales).filter(
         F.col("is_item") & F.col("product_id").isNotNull() & F.col("invoice_day").isNotNull())
     g = s.groupBy(month().alias("month"), "product_id").agg(F.sum("item_total").alias("revenue"))
     w = Window.partitionBy("month").orderBy(F.desc("revenue"), F.asc("product_id"))
@@ -214,9 +217,9 @@ SELECT month, rank::INT AS rank, product_id, revenue FROM (
 WHERE rank <= 10""")
 
 
-def top_customers_by_revenue(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+def top_customers_by_revenue(spark: SparkSession, folder: str, k: int = 100, sales: DataFrame | None = None) -> DataFrame:
     """The ``k`` customers with the highest revenue over the whole history."""
-    s = _sales(spark, folder).filter(F.col("customer_id").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull())
     g = s.groupBy("customer_id").agg(F.sum("item_total").alias("revenue"),
                                      F.count_distinct("invoice_id").alias("invoices"))
     top = g.orderBy(F.desc("revenue"), F.asc("customer_id")).limit(k)
@@ -231,10 +234,10 @@ SELECT rank::INT AS rank, customer_id, revenue, invoices FROM (
   SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_id ASC) AS rank FROM g) WHERE rank <= 100""")
 
 
-def customer_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def customer_running_revenue(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Per customer and sales day: that day's revenue and the cumulative
     revenue to date."""
-    s = _sales(spark, folder).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
     g = s.groupBy("customer_id", "invoice_day").agg(F.sum("item_total").alias("day_revenue"))
     out = running_sum(g, ["customer_id"], "invoice_day", "day_revenue", "running_revenue",
                       order_key=F.unix_date("invoice_day"))
@@ -253,9 +256,9 @@ def _monthly_revenue(s: DataFrame) -> DataFrame:
         .agg(F.sum("item_total").alias("revenue"))
 
 
-def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales_growth(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Monthly revenue with the previous calendar month's and the growth."""
-    m = _monthly_revenue(_sales(spark, folder))
+    m = _monthly_revenue(_sales(spark, folder, sales))
     prev = m.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev_revenue"))
     d = m.join(prev, "month", "left")
     growth = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
@@ -271,9 +274,9 @@ SELECT m.month, m.revenue, p.revenue AS prev_revenue,
 FROM m LEFT JOIN m p ON p.month = (m.month - INTERVAL 1 MONTH)::DATE""")
 
 
-def seller_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
+def seller_monthly_rank(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Sellers ranked by revenue within each month, ties sharing a rank."""
-    s = _sales(spark, folder).filter(F.col("seller_name").isNotNull() & F.col("invoice_day").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("seller_name").isNotNull() & F.col("invoice_day").isNotNull())
     g = s.groupBy(month().alias("month"), "seller_name").agg(F.sum("item_total").alias("revenue"))
     w = Window.partitionBy("month").orderBy(F.desc("revenue"))
     return g.select("month", "seller_name", "revenue", F.rank().over(w).cast("int").alias("rank"))
@@ -286,9 +289,9 @@ SELECT month, seller_name, revenue, (rank() OVER (PARTITION BY month ORDER BY re
 FROM g""")
 
 
-def customer_month_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def customer_month_cohorts(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Customers of each first-purchase month active again N months later."""
-    s = _sales(spark, folder).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
     active = s.select("customer_id", month().alias("month")).distinct()
     cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     j = active.join(cohort, "customer_id")
@@ -304,7 +307,7 @@ SELECT c.cohort_month, (date_diff('month', c.cohort_month, a.month))::INT AS mon
 FROM a JOIN c USING (customer_id) GROUP BY 1, 2""")
 
 
-def basket_pairs(spark: SparkSession, folder: str, min_invoices: int = 20) -> DataFrame:
+def basket_pairs(spark: SparkSession, folder: str, min_invoices: int = 20, sales: DataFrame | None = None) -> DataFrame:
     """Pairs of product codes bought on the same invoice, counted by
     invoices holding both, kept when counted at least ``min_invoices`` times.
 
@@ -312,7 +315,7 @@ def basket_pairs(spark: SparkSession, folder: str, min_invoices: int = 20) -> Da
     on fewer invoices are pruned before pairs are formed; pairs are then
     formed only among the remaining codes of each invoice.
     """
-    s = _sales(spark, folder).filter(F.col("is_item") & F.col("product_id").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("is_item") & F.col("product_id").isNotNull())
     baskets = s.select("invoice_id", F.col("product_id").alias("code")).distinct()
     frequent = baskets.groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_invoices)
     b = baskets.join(frequent.select("code"), "code", "left_semi")
@@ -330,10 +333,10 @@ FROM b x JOIN b y ON x.invoice_id = y.invoice_id AND x.code < y.code
 GROUP BY 1, 2 HAVING count(*) >= 20""")
 
 
-def discount_tax_summary(spark: SparkSession, folder: str) -> DataFrame:
+def discount_tax_summary(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Monthly discount, tax and revenue by document type, with the lines
     whose price the old loader could not read (price 0.0)."""
-    s = _sales(spark, folder).filter(F.col("is_item") & F.col("invoice_day").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("is_item") & F.col("invoice_day").isNotNull())
     return s.groupBy(month().alias("month"), "document_type").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("item_discount").alias("discount"),
         F.sum("item_tax").alias("tax"), F.sum("item_total").alias("revenue"),
@@ -348,10 +351,10 @@ FROM sales_rows WHERE is_item AND invoice_day IS NOT NULL GROUP BY 1, 2""")
 
 
 def lapsed_customers(spark: SparkSession, folder: str, as_of="2026-11-20", min_invoices: int = 3,
-                     days: int = 90) -> DataFrame:
+                     days: int = 90, sales: DataFrame | None = None) -> DataFrame:
     """Repeat customers with no purchase in the ``days`` before ``as_of``."""
     d = dates.as_date(as_of)
-    s = _sales(spark, folder).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull()
+    s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull()
                                      & (F.col("invoice_day") <= d))
     g = s.groupBy("customer_id").agg(F.count_distinct("invoice_id").alias("invoices"),
                                      F.max("invoice_day").alias("last_day"))
@@ -368,9 +371,9 @@ SELECT customer_id, invoices, last_day, (DATE '2026-11-20' - last_day)::INT AS d
 WHERE invoices >= 3 AND DATE '2026-11-20' - last_day > 90""")
 
 
-def line_arithmetic_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+def line_arithmetic_mismatch(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Lines whose total disagrees with quantity x price - discount."""
-    s = _sales(spark, folder).filter(F.col("is_item") & (F.col("item_price") > 0))
+    s = _sales(spark, folder, sales).filter(F.col("is_item") & (F.col("item_price") > 0))
     diff = F.col("item_quantity") * F.col("item_price") - F.col("item_discount") - F.col("item_total")
     return s.filter(F.abs(diff) > 0.01).select(
         "invoice_id", "item_id", "product_id", "item_quantity", "item_price", "item_discount", "item_total",
@@ -384,9 +387,9 @@ FROM sales_rows WHERE is_item AND item_price > 0
   AND abs(item_quantity * item_price - item_discount - item_total) > 0.01""")
 
 
-def backdated_invoices(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+def backdated_invoices(spark: SparkSession, folder: str, days: int = 7, sales: DataFrame | None = None) -> DataFrame:
     """Invoices created more than ``days`` after their invoice date."""
-    s = _sales(spark, folder).withColumn("created_day", dates.parse_day(F.col("created_date")))
+    s = _sales(spark, folder, sales).withColumn("created_day", dates.parse_day(F.col("created_date")))
     d = s.select("invoice_id", "invoice_number", "invoice_day", "created_day").distinct()
     lag = F.datediff("created_day", "invoice_day")
     return d.filter(F.col("invoice_day").isNotNull() & F.col("created_day").isNotNull() & (lag > days)) \
@@ -402,7 +405,7 @@ SELECT *, (created_day - invoice_day)::INT AS lag_days FROM d
 WHERE invoice_day IS NOT NULL AND created_day IS NOT NULL AND created_day - invoice_day > 7""")
 
 
-def city_sales(spark: SparkSession, folder: str) -> DataFrame:
+def city_sales(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Customers, invoices and revenue per customer city and state."""
     cust = read_staging(spark, folder, "stg_customers")
     key = F.struct(F.col("customer_city_name").isNull(), F.col("customer_city_name"),
@@ -410,7 +413,7 @@ def city_sales(spark: SparkSession, folder: str) -> DataFrame:
     loc = cust.groupBy("customer_id").agg(F.min(F.struct(key.alias("k"), "customer_city_name",
                                                          "customer_state_name")).alias("l")) \
         .select(F.col("customer_id").alias("_cid"), "l.customer_city_name", "l.customer_state_name")
-    s = _sales(spark, folder)
+    s = _sales(spark, folder, sales)
     j = s.join(loc, s["customer_id"] == loc["_cid"], "left")
     return j.groupBy("customer_city_name", "customer_state_name").agg(
         F.count_distinct("customer_id").alias("customers"), F.count_distinct("invoice_id").alias("invoices"),
@@ -459,7 +462,7 @@ GROUP BY customer_id""")
 
 # -- approximate reports -------------------------------------------------------------
 
-def approx_distinct_customers_per_month(spark: SparkSession, folder: str, rsd: float | None = None) -> DataFrame:
+def approx_distinct_customers_per_month(spark: SparkSession, folder: str, rsd: float | None = None, sales: DataFrame | None = None) -> DataFrame:
     """Distinct buying customers per month, within 2% of the exact count.
 
     By default the count is exact: (month, customer) pairs are deduplicated
@@ -468,16 +471,16 @@ def approx_distinct_customers_per_month(spark: SparkSession, folder: str, rsd: f
     instead; a bound of 2% on every month needs ``rsd`` near 0.005, where
     the sketch buffers cost more than the exact count.
     """
-    s = _sales(spark, folder).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
     count = F.count_distinct("customer_id") if rsd is None else F.approx_count_distinct("customer_id", rsd)
     return s.groupBy(month().alias("month")).agg(count.cast("double").alias("approx_customers"))
 
 
-def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01, sales: DataFrame | None = None) -> DataFrame:
     """Product codes on at least ``share`` of all sold lines, with their line
     counts. Counts are combined map-side per code; the total is a one-row
     aggregate joined by broadcast."""
-    s = _sales(spark, folder).filter(F.col("is_item") & F.col("product_id").isNotNull())
+    s = _sales(spark, folder, sales).filter(F.col("is_item") & F.col("product_id").isNotNull())
     counts = s.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(1))
     j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
@@ -486,10 +489,10 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float
 
 
 def approx_line_value_quantiles_by_category(spark: SparkSession, folder: str,
-                                            accuracy: int = 10000) -> DataFrame:
+                                            accuracy: int = 10000, sales: DataFrame | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line totals per
     category (rank error about 1/accuracy)."""
-    s = _with_product_attr(_sales(spark, folder).filter("is_item"),
+    s = _with_product_attr(_sales(spark, folder, sales).filter("is_item"),
                            read_staging(spark, folder, "stg_products"), "category_name")
     q = F.percentile_approx("item_total", [0.5, 0.9, 0.99], accuracy)
     return s.groupBy("category_name").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(
