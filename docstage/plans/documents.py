@@ -210,12 +210,23 @@ def reject_reason(doc: Column) -> Column:
             .when(V.is_missing_or_null(V.at(doc, "$.id")), F.lit("missing_id")))
 
 
-def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept customer and product documents the loads cannot stage."""
+LOAD_REJECTS = schemas.struct_of("response_id BIGINT, pos INT, entity STRING, run_id BIGINT, reason STRING, "
+                                 "doc STRING")
+
+
+def load_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine kept customer and product documents the loads cannot stage:
+    write them with their reason to a rejects table and return it."""
+    from docstage.session import scratch_path
+    from docstage.sinks.staging_table import StagingTable
+
     docs = PageLog.in_folder(spark, folder).documents(["customers", "products"])
     d = docs.withColumn("reason", reject_reason(F.col(DOC))).filter(F.col("reason").isNotNull())
-    return d.select("response_id", F.col("pos").cast("int").alias("pos"), "entity", "run_id", "reason",
+    rows = d.select("response_id", F.col("pos").cast("int").alias("pos"), "entity", "run_id", "reason",
                     V.json_text(F.col(DOC)).alias("doc"))
+    table = StagingTable(spark, out or scratch_path(spark, "load_rejects"), LOAD_REJECTS)
+    table.append(rows, tag="rejects")
+    return table.read()
 
 
 # -- payments report ----------------------------------------------------------------

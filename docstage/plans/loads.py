@@ -76,9 +76,15 @@ def run_order(log: PageLog, entity: str) -> list[int]:
     return [r.run_id for r in runs.orderBy("started_at", "run_id").collect()]
 
 
-def _run_rank(log: PageLog, entity: str) -> DataFrame:
-    runs = log.runs.filter(F.col("entity") == entity)
-    return runs.select("run_id", F.struct("started_at", "run_id").alias("_run_order"))
+def _ranked(rows: DataFrame, order: list[int]) -> DataFrame:
+    """Add ``_run_order`` (position of the row's run in fetch order). The
+    rank table has one row per run, so its size is known before it is
+    broadcast."""
+    from docstage.sources.broadcast import join_checked
+
+    spark = rows.sparkSession
+    rank = spark.createDataFrame([(r, i) for i, r in enumerate(order)], "run_id bigint, _run_order int")
+    return join_checked(rows, rank, "run_id", rows=len(order))
 
 
 def _audit(t: Targets, r: LoadResult) -> None:
@@ -110,9 +116,8 @@ def _keyed_load(log: PageLog, t: Targets, entity: str, key: str, flatten) -> Loa
     rejected = _write_doc_rejects(t, entity, rejects)
     rows = flatten(docs.filter(reason.isNull()), carry=["run_id"])
     fresh = new_rows_only(rows, stored_keys(t.table.read(), key), key)
-    ranked = fresh.join(F.broadcast(_run_rank(log, entity)), "run_id")
-    new = first_batch_rows(ranked, key, "_run_order")
     order = run_order(log, entity)
+    new = first_batch_rows(_ranked(fresh, order), key, "_run_order")
     commits, inserted = t.table.append_groups(new, "run_id", order)
     extracted = int(seen.get["n"])
     result = LoadResult(entity, t.table.read_commits([c.name for c in commits]), extracted, inserted,
@@ -146,9 +151,9 @@ def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) ->
     lines = FL.flatten_invoice_lines(docs, carry=["run_id"])
     if new_only:
         fresh = new_rows_only(lines, stored_keys(t.table.read(), "invoice_id"), "invoice_id")
-        ranked = fresh.join(F.broadcast(_run_rank(log, "invoices")), "run_id")
-        new = first_batch_rows(ranked, "invoice_id", "_run_order")
-        commits, inserted = t.table.append_groups(new, "run_id", run_order(log, "invoices"))
+        order = run_order(log, "invoices")
+        new = first_batch_rows(_ranked(fresh, order), "invoice_id", "_run_order")
+        commits, inserted = t.table.append_groups(new, "run_id", order)
     else:
         c = t.table.append(lines, tag="invoices")
         commits, inserted = ([c], c.rows) if c else ([], 0)

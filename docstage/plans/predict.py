@@ -78,6 +78,7 @@ def forecast_daily(history: DataFrame, horizon: int = 28, weeks: int = 8) -> Dat
     """Seasonal weekday forecast: each future day gets the mean revenue of
     the same weekday over the last ``weeks`` weeks of ``history`` (day,
     revenue), with a band of two standard deviations."""
+    # broadcasts below: one row (the last day) and at most seven rows (one per weekday)
     last = history.agg(F.max("day").alias("last_day")).withColumn("_k", F.lit(1))
     recent = history.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k") \
         .filter(F.col("day") > F.date_sub("last_day", 7 * weeks))

@@ -482,7 +482,7 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float
     aggregate joined by broadcast."""
     s = _sales(spark, folder, sales).filter(F.col("is_item") & F.col("product_id").isNotNull())
     counts = s.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(1))
+    total = counts.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(1))  # one row
     j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return j.filter(F.col("n") >= F.col("total") * share).select(
         "product_id", F.col("n").cast("double").alias("approx_lines"))

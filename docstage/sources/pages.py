@@ -270,7 +270,8 @@ class PageLog:
         stop_rows, n_stop, excl_rows, n_excl = self._control(stops, kept, in_prefix, meta_s)
         rows = join_checked(raw, stop_rows, "run_id", rows=n_stop).filter(in_prefix)
         if pages is not None:
-            rows = rows.join(F.broadcast(pages.select("run_id", "page")), ["run_id", "page"], "left_semi")
+            wanted = materialize(pages.select("run_id", "page"), "page_filter")
+            rows = join_checked(rows, wanted, ["run_id", "page"], "left_semi")
         return join_checked(rows, excl_rows, COPY_KEY, "left_anti", rows=n_excl).drop("stop_page")
 
     def all_200_responses(self, entities=None) -> DataFrame:
