@@ -150,6 +150,26 @@ def stop_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """(file, size, modification time) of every file under ``path``: it
+    changes whenever the landed table does."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return (path,)
+    it = fs.listFiles(p, True)
+    files = []
+    while it.hasNext():
+        st = it.next()
+        files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(files))
+
+
+# Page metadata written by earlier jobs of this session, by landed-table version.
+_DERIVED: dict = {}
+
+
 class PageLog:
     """A landed page log and the page decisions derived from it.
 
@@ -158,14 +178,25 @@ class PageLog:
     responses that count.
     """
 
-    def __init__(self, raw: DataFrame, meta: DataFrame | None = None):
+    def __init__(self, raw: DataFrame, meta: DataFrame | None = None, pages: DataFrame | None = None):
         self.raw = raw
         self.spark = raw.sparkSession
         self.meta = meta if meta is not None else materialize(response_meta(raw), "page_meta")
+        if pages is not None:
+            self.__dict__["pages"] = pages
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "PageLog":
-        return cls(read_api_pages(spark, path))
+        """The page log at ``path``. Its metadata and page table are written
+        once per version of the landed table and reused by later jobs of the
+        same session (the version is the listing of its files)."""
+        key = (spark.sparkContext.applicationId, path, input_signature(spark, path))
+        if key in _DERIVED:
+            meta, pages = _DERIVED[key]
+            return cls(read_api_pages(spark, path), meta=meta, pages=pages)
+        log = cls(read_api_pages(spark, path))
+        _DERIVED[key] = (log.meta, log.pages)
+        return log
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "PageLog":

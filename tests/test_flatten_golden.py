@@ -137,3 +137,14 @@ def test_page_prefix_rules(spark, tmp_dir):
     docs = log.documents()
     assert docs.count() == 8
     assert json.loads(docs.filter("run_id = 6").selectExpr("to_json(doc) j").first().j) == {"id": 1}
+
+
+def test_rewritten_landing_is_read_again(spark, tmp_dir):
+    # made-up product documents for the test
+    path = land_docs(spark, "products", [{"id": "a"}], tmp_dir)
+    first = PageLog.read(spark, path)
+    assert first.documents(["products"]).count() == 1
+    assert PageLog.read(spark, path).meta is first.meta
+    changed = PageLog.read(spark, land_docs(spark, "products", [{"id": "a"}, {"id": "b"}, {"id": "c"}], tmp_dir))
+    assert changed.meta is not first.meta
+    assert changed.documents(["products"]).count() == 3
