@@ -219,6 +219,18 @@ def sync_all_entities(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, SYNC)
 
 
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the three loads as ``sync_all_entities`` does and return the audit
+    rows they wrote (entity, loaded_at, extracted, inserted, rejected, ok,
+    error), read back from the audit tables."""
+    log = PageLog.in_folder(spark, folder)
+    targets = {e: scratch_targets(spark, folder, schemas.ENTITY_TABLE[e]) for e in schemas.ENTITY_TABLE}
+    sync_into(log, targets)
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, [t.audit.read() for t in targets.values()])
+
+
 # -- appends and merges ------------------------------------------------------------
 
 def append_staging(spark: SparkSession, folder: str) -> DataFrame:

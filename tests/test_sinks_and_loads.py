@@ -147,3 +147,13 @@ def test_sync_audit_counts(spark, data_dir):
         if rejected is not None:
             assert got[e].rejected == rejected, e
     assert got["invoices"].inserted == got["invoices"].extracted
+
+
+def test_load_audit_rows(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    audit = {r.entity: r for r in L.load_audit(spark, folder).collect()}
+    sync = {r.entity: r for r in L.sync_all_entities(spark, folder).collect()}
+    assert set(audit) == {"customers", "products", "invoices"}
+    for e, r in audit.items():
+        assert r.ok and r.error is None and r.loaded_at is not None
+        assert (r.inserted, r.rejected) == (sync[e].inserted, sync[e].rejected)
