@@ -75,3 +75,29 @@ def test_run_restarts(spark, data_dir):
             want[run] = nxt
     got = {r.run_id: r.restart_run_id for r in P.run_restarts(spark, folder).collect()}
     assert got == want
+
+
+def test_refetched_pages(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    rows = rows_of(folder)
+    kept, stops, _ = page_log(rows)
+    uniq = {r["response_id"]: r for r in rows}
+    start, ent = {}, {}
+    for r in rows:
+        start[r["run_id"]] = min(start.get(r["run_id"], r["fetched_at"]), r["fetched_at"])
+        ent[r["run_id"]] = r["entity"]
+    order = sorted(start, key=lambda x: (ent[x], start[x], x))
+    want = {}
+    for i, run in enumerate(order):
+        if stops[run][1] == "end" or i + 1 >= len(order) or ent[order[i + 1]] != ent[run]:
+            continue
+        nxt = order[i + 1]
+        for (r, p), (rid, n) in kept.items():
+            if r == run and (nxt, p) in kept:
+                rid2, n2 = kept[(nxt, p)]
+                a = json.loads(uniq[rid]["body"])["results"]
+                b = json.loads(uniq[rid2]["body"])["results"]
+                want[(run, p)] = (n, n2, a != b)
+    got = {(r.run_id, r.page): (r.documents, r.restart_documents, r.changed)
+           for r in P.refetched_pages(spark, folder).collect()}
+    assert got == want
