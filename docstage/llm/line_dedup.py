@@ -119,7 +119,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     store = LineRuns(spark)
     for b in range(batches):
         store.add(lines.filter(F.col("batch") == b))
-    shared = store.rows().filter(F.col("docs") >= min_docs).select("key", "last")
+    # Written, so that the join below can split a line that very many documents hold.
+    shared = written(store.rows().filter(F.col("docs") >= min_docs).select("key", "last"), "shared-lines")
     doc, gone, n_lines, n_dropped = free_names(docs, "line_doc", "line_keys", "n_lines", "n_dropped")
     drops = (lines.join(shared, "key").filter(~F.col("doc").eqNullSafe(F.col("last")))
              .groupBy(F.col("doc").alias(doc)).agg(F.collect_list("key").alias(gone)))
