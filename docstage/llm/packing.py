@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +25,55 @@ from pyspark.sql import functions as F
 
 from docstage.llm.columns import quoted, table_path, written
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 # White space that doesn't end or begin at a single space is tokenized as one run.
 INSEPARABLE = re.compile(r"\s(?: \s| $)")
 
 
+# How byte-level BPE files of this kind split a text into words before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class WordwiseTokenizer:
-    """Token ids of whole texts from a byte-level BPE file whose words begin with
-    their space: a text is cut at single spaces and each distinct word is
-    encoded once. Texts in which that could change ids are encoded whole."""
+    """Token ids of whole texts from a byte-level BPE file (tokenizers' JSON) whose
+    words begin with their space and whose ids follow the order of merges. A text
+    is cut at single spaces, and each distinct word is encoded once, by the faster
+    tiktoken. Texts in which that could change ids are encoded whole by tokenizers."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
+        # The file writes bytes as characters: printable ones as themselves, the others from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(plain)))}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in self.model.get_vocab(with_added_tokens=False).items()
+                 if t not in self.special}
+        self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch(texts, add_special_tokens=False)]
-
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if INSEPARABLE.search(text):
-            return self._encode([text])[0]
+        if INSEPARABLE.search(text) or any(s in text for s in self.special):
+            return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *words = text.split(" ")
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode([" " + w for w in new])))
-        return (self._encode([first])[0] if first else b"") + b"".join(map(self.known.__getitem__, words))
+                new = set(words)
+            for w in new:
+                self.known[w] = array("I", self.encode(" " + w)).tobytes()
+        return array("I", self.encode(first)).tobytes() + b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordwiseTokenizer:
+    """One tokenizer per Python process, so that its words are known to later tasks, too."""
+    return WordwiseTokenizer(path)
 
 
 def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -111,7 +130,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        model, seen, task = WordwiseTokenizer(tokenizer), Counter(), TaskContext.get().partitionId()
+        model, seen, task = shared_tokenizer(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)

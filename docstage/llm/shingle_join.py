@@ -185,6 +185,19 @@ def _near_enough(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFra
         check, "a long, b long")
 
 
+def _least_common(lists: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least value that lists a[k] and b[k] share, for each k. A pair of sets is
+    compared only under this one of their common signatures."""
+    x, y = lists.take(pa.array(a)), lists.take(pa.array(b))
+    value = np.concatenate([x.flatten().to_numpy(), y.flatten().to_numpy()])
+    pair = np.concatenate([np.repeat(np.arange(len(a)), v.value_lengths().to_numpy()) for v in (x, y)])
+    by = np.lexsort((value, pair))
+    value, pair = value[by], pair[by]
+    both = np.flatnonzero((value[1:] == value[:-1]) & (pair[1:] == pair[:-1]))
+    _, first = np.unique(pair[both], return_index=True)
+    return value[both[first]]
+
+
 def _rest_pairs(shared: DataFrame, classes: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a signature, are in different classes and were not
     compared as members with their hub. Large groups are cut into chunks of
@@ -194,23 +207,27 @@ def _rest_pairs(shared: DataFrame, classes: DataFrame, profiles: DataFrame, perc
     groups = found.groupBy("sig").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.count(F.lit(1)).alias("n"))
     open_ = groups.filter("lo != hi").select("sig", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
     mine = F.pmod(F.xxhash64("set"), F.col("chunks")).cast("int")
-    rows = (found.join(open_, "sig").withColumn("mine", mine)
+    found = written(found.join(open_, "sig"), "open-signatures")
+    own_sigs = found.groupBy(F.col("set").alias("of")).agg(F.collect_set("sig").alias("sigs"))
+    rows = (found.withColumn("mine", mine)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .withColumn("group", F.xxhash64("sig", F.least("mine", "other"), F.greatest("mine", "other")))
             .withColumn("cross", F.col("mine") != F.col("other"))
-            .join(profiles, "set").select("group", "set", "class", "mine", "cross", "size", "sketch"))
+            .join(profiles, "set").join(own_sigs, F.col("set") == F.col("of"))
+            .select("group", "set", "class", "mine", "cross", "size", "sig", "sketch", "sigs"))
 
     def compare(batch: pa.RecordBatch):
-        group, own, klass, mine, cross, size = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(6))
-        sketch = _sketch_rows(batch.column(6))
+        group, own, klass, mine, cross, size, sig = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(7))
+        sketch, sigs = _sketch_rows(batch.column(7)), batch.column(8)
         ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
         end = ends[np.searchsorted(ends, np.arange(len(group)), "right")]
         at, step = np.arange(len(group)), 1
         while len(at := at[at + step < end[at]]):
-            for low in range(0, len(at), 50_000):
-                a = at[low:low + 50_000]
+            for low in range(0, len(at), 20_000):
+                a = at[low:low + 20_000]
                 a = a[(klass[a] != klass[a + step]) & (~cross[a] | (mine[a] != mine[a + step]))]
                 a = a[_may_be_similar(size[a], size[a + step], sketch[a], sketch[a + step], percent)]
+                a = a[_least_common(sigs, a, a + step) == sig[a]] if len(a) else a
                 if len(a):
                     x, y = own[a], own[a + step]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
