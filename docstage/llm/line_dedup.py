@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docstage.llm.columns import free_names, quoted, same_row, scratch_path, table_path, written
 
@@ -76,7 +77,10 @@ class LineRuns:
         rows = runs[0]
         for r in runs[1:]:
             rows = rows.union(r)
-        return rows.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
+        # A new expression, so that rows are shuffled: Spark 4.1 takes a union of bucketed tables for one
+        # partitioned by the key, but leaves equal keys in different partitions.
+        key = F.coalesce("key", F.lit(b"")).alias("key")
+        return rows.groupBy(key).agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Add one batch of (doc, key) rows. Returns its run of lines that the store did not know."""
@@ -125,7 +129,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     drops = (lines.join(shared, "key").filter(~F.col("doc").eqNullSafe(F.col("last")))
              .groupBy(F.col("doc").alias(doc)).agg(F.collect_list("key").alias(gone)))
     joined = docs.join(drops, same_row(docs, doc_id, drops, doc), "left").drop(doc)
-    at, out = docs.columns.index(text), docs.schema.add(n_lines, "long").add(n_dropped, "long")
+    at, out = docs.columns.index(text), StructType(list(docs.schema)).add(n_lines, "long").add(n_dropped, "long")
 
     def rebuild(parts):
         for part in parts:
