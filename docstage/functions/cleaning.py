@@ -134,8 +134,8 @@ def uuid_from(*cols: Column) -> Column:
     """A deterministic UUID-shaped id hashed from the given columns.
 
     Stable under task retries and re-runs, so every line of one document
-    gets the same id."""
-    h = F.md5(F.concat_ws("\u0001", *[c.cast("string") for c in cols]))
+    gets the same id. A NULL keeps its place among the columns."""
+    h = F.md5(F.concat_ws("\u0001", *[F.coalesce(c.cast("string"), F.lit("\u0002")) for c in cols]))
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),

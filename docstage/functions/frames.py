@@ -2,8 +2,9 @@
 
 Each job rewrites the named columns in place with the matching expression
 of ``cleaning``, ``values`` or ``dates``; use them with ``DataFrame.transform``.
-Columns may be VARIANT or text: text that parses as JSON is read as that
-JSON value, any other text as a JSON string.
+Columns may be VARIANT or text; a text value counts as a JSON string, so "12"
+is not a number and "false" is truthy. Only the documents that ``extract_paths``
+and ``count_elements`` look into are parsed when they are text.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from docstage.functions import values as V
 
 
 def _variant(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, StringType):
-        as_string = V.at(F.parse_json(F.to_json(F.struct(F.col(name).alias("s")))), "$.s")
-        return F.coalesce(V.parse(F.col(name)), as_string)
-    return F.col(name)
+    """The column as VARIANT values."""
+    return F.col(name) if isinstance(df.schema[name].dataType, VariantType) else F.col(name).cast(VariantType())
+
+
+def _document(df: DataFrame, name: str) -> Column:
+    """The column as VARIANT documents, parsed from text if need be."""
+    return V.parse(F.col(name)) if isinstance(df.schema[name].dataType, StringType) else F.col(name)
 
 
 def _rewrite(df: DataFrame, cols: Iterable[str], fn: Callable[[Column], Column]) -> DataFrame:
@@ -32,10 +36,10 @@ def _rewrite(df: DataFrame, cols: Iterable[str], fn: Callable[[Column], Column])
 
 
 def extract_paths(df: DataFrame, source: str, paths: dict[str, str]) -> DataFrame:
-    """Add one text column per JSON path of ``source`` (NULL on a missing
+    """Add one VARIANT column per JSON path of ``source`` (NULL on a missing
     key, an index out of range or a wrong container)."""
-    v = _variant(df, source)
-    return df.withColumns({name: V.text(v, path) for name, path in paths.items()})
+    v = _document(df, source)
+    return df.withColumns({name: V.at(v, path) for name, path in paths.items()})
 
 
 def first_truthy(df: DataFrame, out: str, first: str, second: str) -> DataFrame:
@@ -60,7 +64,7 @@ def join_name_parts(df: DataFrame, col: str) -> DataFrame:
 
 
 def count_elements(df: DataFrame, out: str, source: str, path: str = "$") -> DataFrame:
-    arr = V.as_array(_variant(df, source), path)
+    arr = V.as_array(_document(df, source), path)
     return df.withColumn(out, F.coalesce(F.array_size(arr), F.lit(0)).cast("bigint"))
 
 

@@ -6,8 +6,8 @@ cannot stage (with a reason), builds staging rows, and appends them through
 
 * products and customers: insert-only by key. Runs are taken in fetch order;
   a key is loaded from the first run that carries it when it is not stored
-  yet, and every row of that key in that run is appended. Each run is its own
-  commit.
+  yet, and every row of that key in that run is appended. All runs are
+  published in one commit.
 * invoice lines: every line of every run is appended (no existence check),
   or, with ``new_only``, only invoices whose id is not stored yet.
 
@@ -70,28 +70,22 @@ def scratch_targets(spark: SparkSession, folder: str, table: str) -> Targets:
     )
 
 
-def run_order(log: PageLog, entity: str) -> list[int]:
-    """Run ids of ``entity`` in fetch order (the run list is small metadata)."""
-    runs = log.runs.filter(F.col("entity") == entity).select("run_id", "started_at")
-    return [r.run_id for r in runs.orderBy("started_at", "run_id").collect()]
+def _from_first_run(rows: DataFrame, log: PageLog, key: str) -> DataFrame:
+    """Rows of each key from the earliest fetched run that holds it."""
+    runs = log.runs.select("run_id", F.struct("started_at", "run_id").alias("_run_order"))
+    return first_batch_rows(rows.join(runs, "run_id"), key, "_run_order")
 
 
-def _ranked(rows: DataFrame, order: list[int]) -> DataFrame:
-    """Add ``_run_order`` (position of the row's run in fetch order). The
-    rank table has one row per run, so its size is known before it is
-    broadcast."""
-    from docstage.sources.broadcast import join_checked
-
-    spark = rows.sparkSession
-    rank = spark.createDataFrame([(r, i) for i, r in enumerate(order)], "run_id bigint, _run_order int")
-    return join_checked(rows, rank, "run_id", rows=len(order))
+def _append(t: Targets, rows: DataFrame, entity: str) -> tuple[list, int]:
+    """Publish ``rows`` in one step; returns the commits (one or none) and the row count."""
+    c = t.table.append(rows, tag=entity)
+    return ([c], c.rows) if c else ([], 0)
 
 
 def _audit(t: Targets, r: LoadResult) -> None:
     if t.audit is None:
         return
-    row = [(r.entity, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), r.extracted, r.inserted,
-            r.rejected, r.ok, r.error)]
+    row = [(r.entity, _dt.datetime.now(_dt.timezone.utc), r.objects, r.inserted, r.rejected, r.ok, r.error)]
     t.audit.append(t.audit.spark.createDataFrame(row, AUDIT), tag=r.entity)
 
 
@@ -113,12 +107,11 @@ def _keyed_load(log: PageLog, t: Targets, entity: str, key: str, flatten) -> Loa
     rejects = counted.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "run_id", "response_id", F.col("pos").cast("int").alias("pos"),
         F.lit(None).cast("int").alias("item_pos"), "reason", V.json_text(F.col("doc")).alias("doc"))
-    rejected = _write_doc_rejects(t, entity, rejects)
     rows = flatten(docs.filter(reason.isNull()), carry=["run_id"])
     fresh = new_rows_only(rows, stored_keys(t.table.read(), key), key)
-    order = run_order(log, entity)
-    new = first_batch_rows(_ranked(fresh, order), key, "_run_order")
-    commits, inserted = t.table.append_groups(new, "run_id", order)
+    commits, inserted = _append(t, _from_first_run(fresh, log, key), entity)
+    # After the rows, so that a retry of a failed load doesn't store the rejects twice.
+    rejected = _write_doc_rejects(t, entity, rejects)
     extracted = int(seen.get["n"])
     result = LoadResult(entity, t.table.read_commits([c.name for c in commits]), extracted, inserted,
                         rejected, commits=commits, objects=int(seen.get["objects"]))
@@ -147,16 +140,12 @@ def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) ->
     rejects = FL.invoice_rejects(counted, carry=["run_id"]).select(
         "run_id", "response_id", F.col("pos").cast("int").alias("pos"), "item_pos", "reason",
         F.lit(None).cast("string").alias("doc"))
-    rejected = _write_doc_rejects(t, "invoices", rejects)
     lines = FL.flatten_invoice_lines(docs, carry=["run_id"])
     if new_only:
         fresh = new_rows_only(lines, stored_keys(t.table.read(), "invoice_id"), "invoice_id")
-        order = run_order(log, "invoices")
-        new = first_batch_rows(_ranked(fresh, order), "invoice_id", "_run_order")
-        commits, inserted = t.table.append_groups(new, "run_id", order)
-    else:
-        c = t.table.append(lines, tag="invoices")
-        commits, inserted = ([c], c.rows) if c else ([], 0)
+        lines = _from_first_run(fresh, log, "invoice_id")
+    commits, inserted = _append(t, lines, "invoices")
+    rejected = _write_doc_rejects(t, "invoices", rejects)
     extracted = int(seen.get["n"] or 0)
     result = LoadResult("invoices", t.table.read_commits([c.name for c in commits]), extracted, inserted,
                         rejected, commits=commits, objects=extracted)
@@ -203,17 +192,29 @@ def sync_into(log: PageLog, targets: dict[str, Targets]) -> list[LoadResult]:
         try:
             out.append(step(log, t))
         except Exception as e:
-            r = LoadResult(entity, t.table.read_commits([]), ok=False, error=str(e)[:2000])
+            r = LoadResult(entity, t.table.read_commits([]), ok=False, error=str(e))
             _audit(t, r)
             out.append(r)
     return out
 
 
-def sync_all_entities(spark: SparkSession, folder: str) -> DataFrame:
+def lasting_targets(spark: SparkSession, folder: str, root: str, table: str) -> Targets:
+    """The staging table, rejects and audit kept under ``root``, over the landed
+    ``table`` of ``folder``. Later loads see what earlier ones inserted."""
+    return Targets(
+        StagingTable(spark, f"{root}/{table}", schemas.STAGING[table], [table_path(folder, table)]),
+        StagingTable(spark, f"{root}/{table}_rejects", DOC_REJECTS),
+        StagingTable(spark, f"{root}/{table}_audit", AUDIT),
+    )
+
+
+def sync_all_entities(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Entry point: customers, products and invoices loads in turn, with one
-    audit row per entity."""
+    audit row per entity. ``target`` is the folder that keeps the loaded tables
+    from one call to the next; without it, a call loads into fresh ones."""
     log = PageLog.in_folder(spark, folder)
-    targets = {e: scratch_targets(spark, folder, schemas.ENTITY_TABLE[e]) for e in schemas.ENTITY_TABLE}
+    targets = {e: lasting_targets(spark, folder, target, table) if target else scratch_targets(spark, folder, table)
+               for e, table in schemas.ENTITY_TABLE.items()}
     res = sync_into(log, targets)
     rows = [(r.entity, r.objects, r.inserted, r.rejected, r.ok) for r in res]
     return spark.createDataFrame(rows, SYNC)

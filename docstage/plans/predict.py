@@ -6,7 +6,7 @@
   category of sold lines whose product code matches no staged product, from
   the line's description.
 * ``daily_sales_forecast`` forecasts daily revenue for the 28 days after the
-  last sales day from the weekday profile of the recent history.
+  last sales day from the weekday profile of the history, recent days first.
 """
 
 from __future__ import annotations
@@ -74,16 +74,20 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     return days.join(daily, "day", "left").select("day", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
-def forecast_daily(history: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Seasonal weekday forecast: each future day gets the mean revenue of
-    the same weekday over the last ``weeks`` weeks of ``history`` (day,
-    revenue), with a band of two standard deviations."""
+def forecast_daily(history: DataFrame, horizon: int = 28, half_life: int = 28) -> DataFrame:
+    """Seasonal weekday forecast: each future day gets the weighted mean revenue
+    of the same weekday over all of ``history`` (day, revenue), with a band of
+    two standard deviations. A day weighs half as much as one ``half_life`` days
+    later."""
     # broadcasts below: one row (the last day) and at most seven rows (one per weekday)
     last = history.agg(F.max("day").alias("last_day")).withColumn("_k", F.lit(1))
-    recent = history.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k") \
-        .filter(F.col("day") > F.date_sub("last_day", 7 * weeks))
-    profile = recent.groupBy(F.dayofweek("day").alias("dow")).agg(
-        F.avg("revenue").alias("mean"), F.coalesce(F.stddev_samp("revenue"), F.lit(0.0)).alias("sd"))
+    weight = F.pow(F.lit(0.5), F.datediff("last_day", "day") / half_life)
+    weighed = history.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k").select(
+        F.dayofweek("day").alias("dow"), "revenue", weight.alias("w"))
+    mean = F.sum(F.col("w") * F.col("revenue")) / F.sum("w")
+    square = F.sum(F.col("w") * F.col("revenue") * F.col("revenue")) / F.sum("w")
+    profile = weighed.groupBy("dow").agg(
+        mean.alias("mean"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("sd"))
     future = last.select("last_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")) \
         .select(F.date_add("last_day", F.col("horizon")).alias("forecast_day"), "horizon")
     j = future.join(F.broadcast(profile), F.dayofweek("forecast_day") == F.col("dow"), "left")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from docstage import schemas
 from docstage.functions import cleaning as C
 from docstage.functions import dates
-from docstage.operators.cumulative import running_sum
 from docstage.sources.tables import read_staging
 
 MEASURES = ["item_quantity", "item_price", "item_total", "item_tax", "item_discount"]
@@ -77,7 +76,8 @@ def with_sales_rows(sql: str) -> str:
 
 
 def _sales(spark, folder, sales) -> DataFrame:
-    return sales_frame(spark, folder)
+    """``sales`` if given, else the sales rows of ``folder``."""
+    return sales_frame(spark, folder) if sales is None else sales
 
 
 def _category_map(products: DataFrame, column: str) -> DataFrame:
@@ -110,11 +110,12 @@ FROM sales_rows WHERE is_item AND product_id IS NOT NULL GROUP BY product_id""")
 
 def sales_by_category(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Lines, quantity, revenue and distinct codes per product category."""
-    s = _with_product_attr(_sales(spark, folder, sales).filter("is_item"),
-                           read_staging(spark, folder, "stg_products"), "category_name")
-    return s.groupBy("category_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("item_quantity").alias("quantity"),
-        F.sum("item_total").alias("revenue"), F.count_distinct("product_id").alias("products"))
+    # Summed per code first, so that a leading code is one row in the join.
+    codes = _sales(spark, folder, sales).filter("is_item").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("item_quantity").alias("quantity"), F.sum("item_total").alias("revenue"))
+    return _with_product_attr(codes, read_staging(spark, folder, "stg_products"), "category_name").groupBy("category_name").agg(
+        F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"),
+        F.count("product_id").alias("products"))
 
 
 SALES_BY_CATEGORY_SQL = with_sales_rows("""
@@ -239,9 +240,8 @@ def customer_running_revenue(spark: SparkSession, folder: str, sales: DataFrame
     revenue to date."""
     s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
     g = s.groupBy("customer_id", "invoice_day").agg(F.sum("item_total").alias("day_revenue"))
-    out = running_sum(g, ["customer_id"], "invoice_day", "day_revenue", "running_revenue",
-                      order_key=F.unix_date("invoice_day"))
-    return out.select("customer_id", "invoice_day", "day_revenue", "running_revenue")
+    w = Window.partitionBy("customer_id").orderBy("invoice_day")  # at most one row per day
+    return g.withColumn("running_revenue", F.sum("day_revenue").over(w))
 
 
 CUSTOMER_RUNNING_REVENUE_SQL = with_sales_rows("""
@@ -258,9 +258,10 @@ def _monthly_revenue(s: DataFrame) -> DataFrame:
 
 def monthly_sales_growth(spark: SparkSession, folder: str, sales: DataFrame | None = None) -> DataFrame:
     """Monthly revenue with the previous calendar month's and the growth."""
-    m = _monthly_revenue(_sales(spark, folder, sales))
-    prev = m.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev_revenue"))
-    d = m.join(prev, "month", "left")
+    w = Window.orderBy("month")  # one row per month
+    last_month = F.lag("month").over(w) == F.add_months("month", -1)
+    d = _monthly_revenue(_sales(spark, folder, sales)).withColumn(
+        "prev_revenue", F.when(last_month, F.lag("revenue").over(w)))
     growth = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
                     F.col("revenue") / F.col("prev_revenue") - 1)
     return d.select("month", "revenue", "prev_revenue", growth.alias("growth"))
@@ -293,8 +294,8 @@ def customer_month_cohorts(spark: SparkSession, folder: str, sales: DataFrame |
     """Customers of each first-purchase month active again N months later."""
     s = _sales(spark, folder, sales).filter(F.col("customer_id").isNotNull() & F.col("invoice_day").isNotNull())
     active = s.select("customer_id", month().alias("month")).distinct()
-    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    j = active.join(cohort, "customer_id")
+    first = F.min("month").over(Window.partitionBy("customer_id"))  # at most one row per month
+    j = active.withColumn("cohort_month", first)
     since = F.months_between("month", "cohort_month").cast("int")
     return j.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
 

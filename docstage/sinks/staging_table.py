@@ -134,17 +134,16 @@ class StagingTable:
         """Columns by name into the declared order and types."""
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def _write_pending(self, df: DataFrame, partition: str | None = None) -> tuple[str, int]:
-        if partition is None and self.split_by:
+    def _write_pending(self, df: DataFrame) -> tuple[str, int]:
+        if self.split_by:
             df = df.withColumn("_split", F.col(self.split_by))
-            partition = "_split"
         pending = f"{self.location}/_pending-{uuid.uuid4().hex}"
         obs = Observation()
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         try:
             w = out.write.mode("errorifexists")
-            if partition:
-                w = w.partitionBy(partition)
+            if self.split_by:
+                w = w.partitionBy("_split")
             w.parquet(pending)
         except BaseException:
             self._remove_own(pending)
@@ -164,28 +163,6 @@ class StagingTable:
                 self._remove_own(pending)
         return Commit(name, f"{self.location}/{name}", rows) if name else None
 
-    def append_groups(self, df: DataFrame, group: str, order: list, tag: str = "run") -> tuple[list[Commit], int]:
-        """Write ``df`` once, split by ``group``, then publish each group as
-        its own commit in ``order``: every group is all or nothing, and
-        groups become visible in order."""
-        d = self._conform_with(df, group)
-        pending, rows = self._write_pending(d, "_group")
-        commits = []
-        try:
-            fs, _ = self._fs(pending)
-            for value in order:
-                part = f"{pending}/_group={value}"
-                if fs.exists(self._path(part)):
-                    name = self._publish(part, "append", f"{tag}{value}")
-                    commits.append(Commit(name, f"{self.location}/{name}", -1))
-        finally:
-            self._remove_own(pending)
-        return commits, rows
-
-    def _conform_with(self, df: DataFrame, group: str) -> DataFrame:
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        return df.select(*cols, F.col(group).alias("_group"))
-
     def replace(self, df: DataFrame, tag: str = "merged") -> Commit:
         """Publish ``df`` as the whole table in one step."""
         pending, rows = self._write_pending(self._conform(df))

@@ -41,23 +41,11 @@ def read_api_pages(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.schema(schemas.API_PAGES).parquet(*paths)
-    out = df.select(
+    return df.select(
         *schemas.names(schemas.API_PAGES),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    return spread_small_scan(out)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Parsing bodies is the costly step, so it should use every core. A
-    landing of a few large row groups scans into fewer partitions than there
-    are cores; such a (small) scan is spread round-robin. Large landings
-    already scan into many partitions and are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
 
 def body_classes(body: Column, status: Column):

@@ -72,7 +72,7 @@ class NewProductStream:
         self.state.process(batch, batch_id, self._emit)
 
 
-def stream_invoice_lines_into(spark: SparkSession, landing: str, root: str, max_files: int = 1) -> StagingTable:
+def stream_invoice_lines_into(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> StagingTable:
     sink = StagingTable(spark, f"{root}/sink", schemas.INVOICE_LINES)
     job = InvoiceLineStream(spark, f"{root}/state", sink)
     run_available(spark, landing, f"{root}/checkpoint", job.handle, max_files)
@@ -80,7 +80,7 @@ def stream_invoice_lines_into(spark: SparkSession, landing: str, root: str, max_
 
 
 def stream_new_products_into(spark: SparkSession, landing: str, root: str, base: list[str],
-                             max_files: int = 1) -> StagingTable:
+                             max_files: int | None = None) -> StagingTable:
     sink = StagingTable(spark, f"{root}/sink", schemas.PRODUCTS, base)
     job = NewProductStream(spark, f"{root}/state", sink)
     run_available(spark, landing, f"{root}/checkpoint", job.handle, max_files)

@@ -100,18 +100,20 @@ class PageStream:
             self.emitted.append(fresh.select("run_id", "page", "response_id"), tag=tag)
 
 
-def page_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    """A file stream over the ``api_pages*.parquet`` files of ``landing``."""
-    return (spark.readStream.schema(schemas.API_PAGES)
-            .option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", "api_pages*.parquet")
-            .parquet(landing))
+def page_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """A file stream over ``api_pages*.parquet`` in ``landing``, be they files or
+    folders of files."""
+    stream = spark.readStream.schema(schemas.API_PAGES)
+    if max_files:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    return stream.parquet(f"{landing.rstrip('/')}/api_pages*.parquet")
 
 
 def run_available(spark: SparkSession, landing: str, checkpoint: str,
-                  handler: Callable[[DataFrame, int], None], max_files: int = 1) -> None:
-    """Process every file now in ``landing`` (micro-batches of ``max_files``)
-    and stop; progress is kept in ``checkpoint`` so a later call resumes."""
+                  handler: Callable[[DataFrame, int], None], max_files: int | None = None) -> None:
+    """Process every file now in ``landing`` (micro-batches of ``max_files``, or
+    all at once) and stop; progress is kept in ``checkpoint`` so a later call
+    resumes."""
     q = (page_stream(spark, landing, max_files).writeStream
          .foreachBatch(handler)
          .option("checkpointLocation", checkpoint)

@@ -61,6 +61,23 @@ def test_trim_and_names(spark):
     assert got == ["A  B", "7", "", ""]
 
 
+def test_text_columns_count_as_strings(spark):
+    from docstage.functions import frames as FR
+
+    df = spark.createDataFrame([("12", "3.7", "false", "0", "true")], "n string, i string, b string, f string, m string")
+    row = (df.transform(lambda d: FR.numeric_or_zero(d, ["n"])).transform(lambda d: FR.to_int(d, ["i"]))
+           .transform(lambda d: FR.to_bit(d, ["b"])).transform(lambda d: FR.to_flag(d, ["f"]))
+           .transform(lambda d: FR.to_money(d, ["m"]))).first()
+    assert tuple(row) == (0.0, None, 1, True, 0.0)
+
+
+def test_surrogate_keys_tell_null_places_apart(spark):
+    from docstage.functions import frames as FR
+
+    df = spark.createDataFrame([(None, "a", None), (None, None, "a")], "k string, x string, y string")
+    assert len({r.k for r in FR.surrogate_key(df, "k", ["x", "y"]).collect()}) == 2
+
+
 def test_frame_jobs(spark):
     from docstage.functions import frames as FR
 

@@ -56,6 +56,7 @@ def test_quality_matches_sql(spark, data_dir, scale, name):
 def test_reports_from_written_sales_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     written = S.sales_rows(spark, folder)
+    assert S.daily_sales(spark, folder, sales=written.limit(0)).count() == 0
     con = duck(folder)
     for name in ("daily_sales", "sales_by_category", "basket_pairs"):
         ok, msg = compare(getattr(S, name)(spark, folder, sales=written), con, getattr(S, name.upper() + "_SQL"))

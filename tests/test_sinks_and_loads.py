@@ -125,6 +125,37 @@ def test_runs_are_loaded_in_fetch_order(spark, tmp_dir):
     assert len(t.table.committed()) == 1
 
 
+def test_failed_load_of_several_runs_leaves_nothing(spark, tmp_dir, monkeypatch):
+    # made-up products of two runs; one document has no id
+    rows = [page_row(1, 10, "products", 1, results_body([{"id": "p1"}, {"name": "no id"}]), seconds=0),
+            page_row(2, 10, "products", 2, results_body([]), seconds=1),
+            page_row(3, 20, "products", 1, results_body([{"id": "p2"}]), seconds=100),
+            page_row(4, 20, "products", 2, results_body([]), seconds=101)]
+    log = PageLog.read(spark, land(spark, rows, tmp_dir))
+    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.PRODUCTS),
+                  StagingTable(spark, os.path.join(tmp_dir, "rej"), L.DOC_REJECTS))
+
+    def fail(*args):
+        raise OSError("made-up failure for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(t.table, "_publish", fail)
+        with pytest.raises(OSError):
+            L.load_products_into(log, t)
+    assert t.table.committed() == [] and pending_dirs(t.table.location) == []
+    assert L.load_products_into(log, t).inserted == 2
+    assert len(t.table.committed()) == 1  # both runs were published in one step
+    assert t.rejects.read().count() == 1
+
+
+def test_sync_into_lasting_target(spark, data_dir, tmp_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    first, second = ({r.entity: r for r in L.sync_all_entities(spark, folder, os.path.join(tmp_dir, "kept")).collect()}
+                     for _ in range(2))
+    assert first["products"].inserted > 0  # all customers of this folder are staged already
+    assert second["products"].inserted == second["customers"].inserted == 0
+
+
 def test_sync_audit_counts(spark, data_dir):
     from tests import bruteforce as B
     from tests.test_page_log_bruteforce import rows_of
@@ -156,4 +187,4 @@ def test_load_audit_rows(spark, data_dir):
     assert set(audit) == {"customers", "products", "invoices"}
     for e, r in audit.items():
         assert r.ok and r.error is None and r.loaded_at is not None
-        assert (r.inserted, r.rejected) == (sync[e].inserted, sync[e].rejected)
+        assert (r.extracted, r.inserted, r.rejected) == (sync[e].extracted, sync[e].inserted, sync[e].rejected)

@@ -49,6 +49,16 @@ def test_stream_invoice_lines_restarts(spark, data_dir, tmp_dir):
     assert again.read().count() == expected.count()
 
 
+def test_stream_reads_a_folder_of_files(spark, data_dir, tmp_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    landing = os.path.join(tmp_dir, "landing")
+    spark.read.parquet(os.path.join(folder, "api_pages.parquet")).repartition(3).write.parquet(
+        os.path.join(landing, "api_pages.parquet"))
+    sink = SL.stream_invoice_lines_into(spark, landing, os.path.join(tmp_dir, "stream"))
+    want = bag(L.load_invoice_lines(spark, folder))
+    assert want and bag(sink.read()) == want
+
+
 def test_stream_new_products_once(spark, data_dir, tmp_dir):
     folder = os.path.join(data_dir, "sf0.01")
     landing = os.path.join(tmp_dir, "landing")
