@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docstage import schemas
-from docstage.functions import cleaning as C
 from docstage.functions import values as V
 from docstage.operators import flatten as FL
 from docstage.operators.keys import first_batch_rows, new_rows_only, stored_keys
