@@ -217,8 +217,9 @@ def invoice_rejects(docs: DataFrame, carry: list[str] | None = None) -> DataFram
 
     A non-object document gives one row (item_pos NULL, 'not_object'). In an
     object document the first bad item gives one row with its reason and each
-    later item one row with 'after_bad_item'. One pass: each document builds
-    its list of reject rows, which is then exploded.
+    later item one row with 'after_bad_item'. ``doc`` is the JSON text of what was
+    set aside. One pass: each document builds its list of reject rows, which is
+    then exploded.
     """
     keep = list(dict.fromkeys([*(carry or []), "response_id", "pos"]))
     d = with_items(docs.select(*keep, "doc").withColumn("_obj", V.is_object(_doc())))
@@ -226,10 +227,12 @@ def invoice_rejects(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     tail = F.slice("items", fb, F.array_size("items") - fb + 1)
     from_bad = F.transform(tail, lambda x, k: F.struct(
         (fb - 1 + k).cast("int").alias("item_pos"),
-        F.when(k == 0, item_reason(x)).otherwise(F.lit("after_bad_item")).alias("reason")))
-    not_obj = F.array(F.struct(F.lit(None).cast("int").alias("item_pos"), F.lit("not_object").alias("reason")))
+        F.when(k == 0, item_reason(x)).otherwise(F.lit("after_bad_item")).alias("reason"),
+        V.json_text(x).alias("doc")))
+    not_obj = F.array(F.struct(F.lit(None).cast("int").alias("item_pos"), F.lit("not_object").alias("reason"),
+                               V.json_text(_doc()).alias("doc")))
     rejects = F.when(~F.col("_obj"), not_obj).when(fb > 0, from_bad)
-    return d.select(*keep, F.explode(rejects).alias("r")).select(*keep, "r.item_pos", "r.reason")
+    return d.select(*keep, F.explode(rejects).alias("r")).select(*keep, "r.item_pos", "r.reason", "r.doc")
 
 
 PAYMENT_HEADER = ["invoice_id", "invoice_number", "invoice_date", "invoice_total", "seller_id", "customer_id",

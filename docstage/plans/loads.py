@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,8 +138,7 @@ def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) ->
     seen = Observation()
     counted = docs.observe(seen, F.sum(FL.line_count(F.col("doc"))).alias("n"))
     rejects = FL.invoice_rejects(counted, carry=["run_id"]).select(
-        "run_id", "response_id", F.col("pos").cast("int").alias("pos"), "item_pos", "reason",
-        F.lit(None).cast("string").alias("doc"))
+        "run_id", "response_id", F.col("pos").cast("int").alias("pos"), "item_pos", "reason", "doc")
     lines = FL.flatten_invoice_lines(docs, carry=["run_id"])
     if new_only:
         fresh = new_rows_only(lines, stored_keys(t.table.read(), "invoice_id"), "invoice_id")
@@ -207,27 +207,27 @@ def lasting_targets(spark: SparkSession, folder: str, root: str, table: str) ->
     )
 
 
+def _sync_targets(spark: SparkSession, folder: str, target: str | None) -> dict[str, Targets]:
+    return {e: lasting_targets(spark, folder, target, table) if target else scratch_targets(spark, folder, table)
+            for e, table in schemas.ENTITY_TABLE.items()}
+
+
 def sync_all_entities(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Entry point: customers, products and invoices loads in turn, with one
     audit row per entity. ``target`` is the folder that keeps the loaded tables
     from one call to the next; without it, a call loads into fresh ones."""
-    log = PageLog.in_folder(spark, folder)
-    targets = {e: lasting_targets(spark, folder, target, table) if target else scratch_targets(spark, folder, table)
-               for e, table in schemas.ENTITY_TABLE.items()}
-    res = sync_into(log, targets)
+    res = sync_into(PageLog.in_folder(spark, folder), _sync_targets(spark, folder, target))
     rows = [(r.entity, r.objects, r.inserted, r.rejected, r.ok) for r in res]
     return spark.createDataFrame(rows, SYNC)
 
 
-def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the three loads as ``sync_all_entities`` does and return the audit
-    rows they wrote (entity, loaded_at, extracted, inserted, rejected, ok,
-    error), read back from the audit tables."""
-    log = PageLog.in_folder(spark, folder)
-    targets = {e: scratch_targets(spark, folder, schemas.ENTITY_TABLE[e]) for e in schemas.ENTITY_TABLE}
-    sync_into(log, targets)
-    from functools import reduce
-
+def load_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The audit rows (entity, loaded_at, extracted, inserted, rejected, ok, error)
+    of every ``sync_all_entities`` call into ``target``; nothing is loaded. Without
+    ``target``, the three loads first run into fresh tables."""
+    targets = _sync_targets(spark, folder, target)
+    if target is None:
+        sync_into(PageLog.in_folder(spark, folder), targets)
     return reduce(DataFrame.unionByName, [t.audit.read() for t in targets.values()])
 
 

@@ -154,6 +154,21 @@ def test_sync_into_lasting_target(spark, data_dir, tmp_dir):
                      for _ in range(2))
     assert first["products"].inserted > 0  # all customers of this folder are staged already
     assert second["products"].inserted == second["customers"].inserted == 0
+    audit = [(r.entity, r.extracted, r.inserted, r.rejected, r.ok) for r in L.load_audit(
+        spark, folder, os.path.join(tmp_dir, "kept")).collect()]
+    assert sorted(audit) == sorted(tuple(r) for r in [*first.values(), *second.values()])
+
+
+def test_rejected_invoice_parts_keep_their_text(spark, tmp_dir):
+    # made-up invoices: one is no object, one has a bad second item
+    docs = ["junk", {"id": "i1", "items": [{"id": "a"}, 7, {"id": "b"}]}]
+    path = land(spark, [page_row(1, 1, "invoices", 1, results_body(docs)),
+                        page_row(2, 1, "invoices", 2, results_body([]))], tmp_dir)
+    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.INVOICE_LINES),
+                  StagingTable(spark, os.path.join(tmp_dir, "rej"), L.DOC_REJECTS))
+    L.load_invoice_lines_into(PageLog.read(spark, path), t)
+    got = sorted((r.reason, json.loads(r.doc)) for r in t.rejects.read().collect())
+    assert got == [("after_bad_item", {"id": "b"}), ("item_not_object", 7), ("not_object", "junk")]
 
 
 def test_sync_audit_counts(spark, data_dir):

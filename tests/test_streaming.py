@@ -9,6 +9,7 @@ from docstage import schemas
 from docstage.plans import loads as L
 from docstage.sources.pages import read_api_pages
 from docstage.streaming import loads as SL
+from tests.conftest import page_row, results_body
 
 
 def split_landing(spark, folder, out, parts):
@@ -66,11 +67,31 @@ def test_stream_new_products_once(spark, data_dir, tmp_dir):
         land_chunk(c, landing, i)
     root = os.path.join(tmp_dir, "stream")
     base = [os.path.join(folder, "stg_products.parquet")]
-    sink = SL.stream_new_products_into(spark, landing, root, base, max_files=1)
-    got = sink.read_commits(sink.committed())
+    got = SL.stream_new_products_into(spark, landing, root, base, max_files=1).added()
     ids = [r.product_id for r in got.collect()]
     assert len(ids) == len(set(ids))
     staged = {r.product_id for r in spark.read.parquet(base[0]).select("product_id").collect()}
     assert not (set(ids) & staged)
     batch_ids = {r.product_id for r in L.load_products(spark, folder).collect()}
     assert set(ids) == batch_ids
+
+
+def test_earlier_product_that_lands_last_wins(spark, tmp_dir):
+    # made-up listings: the run fetched first lands last
+    late = [page_row(1, 10, "products", 1, results_body([{"id": "p1", "name": "first"}, {"id": "old"}]), seconds=0),
+            page_row(2, 10, "products", 2, results_body([]), seconds=1)]
+    soon = [page_row(3, 20, "products", 1, results_body([{"id": "p1", "name": "second"}, {"id": "p2"}]), seconds=100),
+            page_row(4, 20, "products", 2, results_body([]), seconds=101)]
+    base = os.path.join(tmp_dir, "stg_products.parquet")
+    spark.createDataFrame([("old",) + (None,) * 16], schemas.PRODUCTS).write.parquet(base)
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    results = []
+    for i, rows in enumerate((soon, late)):
+        land_chunk(spark.createDataFrame(rows, schemas.API_PAGES), landing, i)
+        job = SL.stream_new_products_into(spark, landing, os.path.join(tmp_dir, "stepwise"), [base])
+        results.append(sorted((r.product_id, r.product_name) for r in job.added().collect()))
+    assert results == [[("p1", "second"), ("p2", "")], [("p1", "first"), ("p2", "")]]
+    at_once = SL.stream_new_products_into(spark, landing, os.path.join(tmp_dir, "at_once"), [base])
+    assert bag(at_once.added()) == bag(job.added())
+    assert job.read().count() == 3
