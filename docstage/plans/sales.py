@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from docstage import schemas
 from docstage.functions import cleaning as C
 from docstage.functions import dates
+from docstage.sources.broadcast import materialize
 from docstage.sources.tables import read_staging
 
 MEASURES = ["item_quantity", "item_price", "item_total", "item_tax", "item_discount"]
@@ -317,7 +318,7 @@ def basket_pairs(spark: SparkSession, folder: str, min_invoices: int = 20, sales
     formed only among the remaining codes of each invoice.
     """
     s = _sales(spark, folder, sales).filter(F.col("is_item") & F.col("product_id").isNotNull())
-    baskets = s.select("invoice_id", F.col("product_id").alias("code")).distinct()
+    baskets = materialize(s.select("invoice_id", F.col("product_id").alias("code")).distinct())
     frequent = baskets.groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_invoices)
     b = baskets.join(frequent.select("code"), "code", "left_semi")
     a = b.select("invoice_id", F.col("code").alias("code_a"))

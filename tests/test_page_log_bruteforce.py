@@ -9,6 +9,7 @@ import pytest
 from docstage.plans import pages as P
 from docstage.sources.pages import PageLog
 from tests.bruteforce import page_log
+from tests.conftest import land, page_row, results_body
 
 
 def rows_of(folder):
@@ -101,3 +102,10 @@ def test_refetched_pages(spark, data_dir):
     got = {(r.run_id, r.page): (r.documents, r.restart_documents, r.changed)
            for r in P.refetched_pages(spark, folder).collect()}
     assert got == want
+
+
+def test_late_landed_responses(spark, tmp_dir):
+    # made-up responses that land 5, 3600 and 3601 seconds after they were fetched
+    land(spark, [page_row(k, 1, "products", k, results_body([]), late=late) for k, late in ((1, 0), (2, 3595), (3, 3596))],
+         tmp_dir)
+    assert [tuple(r) for r in P.late_landed_responses(spark, tmp_dir).collect()] == [(3, 1, "products", 3, 1, 3601)]

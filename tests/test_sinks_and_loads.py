@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docstage import schemas
+from docstage.operators import flatten as FL
 from docstage.operators.keys import first_batch_rows, new_rows_only, stored_keys
 from docstage.plans import loads as L
 from docstage.sinks.staging_table import StagingTable
@@ -203,3 +204,15 @@ def test_load_audit_rows(spark, data_dir):
     for e, r in audit.items():
         assert r.ok and r.error is None and r.loaded_at is not None
         assert (r.extracted, r.inserted, r.rejected) == (sync[e].extracted, sync[e].inserted, sync[e].rejected)
+
+
+def test_appends_add_a_batch_to_the_staged_rows(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    log = PageLog.in_folder(spark, folder)
+    latest = log.documents(["customers"], runs=log.latest_complete_run("customers"))
+    for got, table, batch in (
+            (L.append_staging(spark, folder), "stg_customers", FL.flatten_customers(latest)),
+            (L.atomic_append(spark, folder), "stg_invoice_lines", FL.flatten_invoice_lines(log.documents(["invoices"])))):
+        staged = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).select(*batch.columns)
+        added = _bag(batch)
+        assert added and _bag(got) == sorted(_bag(staged) + added, key=repr)
