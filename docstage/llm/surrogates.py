@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from docstage.llm.columns import free_names, quoted, table_path, written
 
-# Kinds of entities, tried in this order where a word begins (the card's separator is the only
-# group). A match is a fixed prefix, which stays, and the part to replace.
+# Kinds of entities, tried in this order where a word begins, secrets anywhere (the card's separator
+# is the only group). A match is a fixed prefix, which stays, and the part to replace.
 KINDS = {
-    "secret": (r"(?:[Pp]assword|passwd|[Ss]ecret|[Tt]oken|api_key)\s{0,3}[=:]\s{0,3}[\"']?", r"[\p{Alnum}_/+-]{8,}+"),
+    "secret": (r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?", r"[\p{Alnum}_/+-]{8,}+"),
     "access_key": (r"AKIA", r"[0-9A-Z]{16}\b"),
     "person": (r"(?:M(?:rs?|s|iss|onsieur|adame)|Herr|Frau|Señora?|Господин|Госпожа)\b\.? ", r"\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)?"),
     "address": (r"", r"(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"),
@@ -36,7 +36,9 @@ NAMES = {
 }
 SYLLABLES = {"latin": "bel car den fer gal hol kel lan mar nor pel ren sal tor van wil".split(),
              "cyrillic": "бел вар ган дор жар зел кал лем мир нов пол рад сол тар фом шил".split()}
-PATTERN = r"(?<![\p{L}\p{N}._%+-])(?:" + "|".join(f"(?:{prefix}{body})" for prefix, body in KINDS.values()) + ")"
+_MATCHES = {kind: f"(?:{prefix}{body})" for kind, (prefix, body) in KINDS.items()}
+# The keyword of a secret may end a longer name, such as access_token or DB_PASSWORD.
+PATTERN = _MATCHES.pop("secret") + r"|(?<![\p{L}\p{N}._%+-])(?:" + "|".join(_MATCHES.values()) + ")"
 
 
 def _kind(entity: Column) -> Column:

@@ -165,6 +165,16 @@ def test_surrogates_are_consistent(spark):
     assert woman.split()[2] == man.split()[1] != "Smith" and woman.startswith("Mrs ") and "Иванов" not in out[1]
 
 
+def test_secrets_are_replaced_whatever_their_name(spark):
+    secret = "9f3A8ecf7c5b09fe5949"  # made up for the test
+    names = ["token = ", 'TOKEN = "', "Secret: ", "access_token=", "DB_PASSWORD=", "X-Auth-Token: ", "clientSecret='", "API_KEY=", "apiKey: ",
+             '{"refresh_token": "']
+    docs = spark.createDataFrame([(n, f"so {n}{secret}!") for n in names], "name string, text string")
+    for row in replace_personal_data(docs, "k").collect():
+        assert row.n_entities == 1 and secret not in row.text, row.name
+        assert row.text.startswith(f"so {row.name}") and len(row.text) == len(f"so {row.name}{secret}!")
+
+
 def test_toxicity_held_out(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice(["ta", "ri", "no", "lem", "su"]) for _ in range(3))
