@@ -5,6 +5,9 @@ The same entity gets the same surrogate everywhere, also when it is written in
 another format. Surrogates are held against each other and against all entities
 found; where two meet, one of them is drawn again. Only such redrawn entities
 have to be looked up: all other surrogates follow from the key and the text.
+
+People of one surname share its surrogate, and each full name has a given name
+of its own beside it.
 """
 
 from __future__ import annotations
@@ -68,6 +71,28 @@ def canonical(body: Column, kind: Column) -> Column:
                    .when(kind.isin("email", "address"), body).otherwise(F.regexp_replace(body, r"[^\p{L}\p{N}]", "")))
 
 
+def _full_name(entity: Column, body: Column) -> Column:
+    """Gender, given name and surname of a person."""
+    return F.concat(F.when(entity.rlike(WOMAN), F.lit("woman ")).otherwise(F.lit("man ")), F.lower(body))
+
+
+def _pick(words: list[str], n: Column) -> Column:
+    return F.element_at(F.array(*map(F.lit, words)), n % len(words) + 1)
+
+
+def _given_name(full_name: Column, key: str, draw: Column) -> Column:
+    """The replacement of the given name in a full name, a syllable longer with each draw."""
+    stream = F.sha2(F.concat_ws("\n", F.lit(key), F.lit("given"), draw.cast("string"), full_name).cast("binary"), 512)
+
+    def name(script: str) -> Column:
+        first = F.when(full_name.startswith("woman "), _pick(NAMES["woman", script], _byte(stream, F.lit(0)))).otherwise(
+            _pick(NAMES["man", script], _byte(stream, F.lit(0))))
+        return F.array_join(F.transform(F.sequence(F.lit(0), draw), lambda k: F.when(k == 0, first).otherwise(
+            _pick(SYLLABLES[script], _byte(stream, k)))), "")
+
+    return F.when(full_name.rlike(r"^\S+ \p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
+
+
 def _scrambled(text: Column, stream: Column) -> Column:
     """``text`` with its letters and digits replaced by others of their kind."""
     pick = lambda letters, n: F.substr(F.lit(letters), n % len(letters) + 1, F.lit(1))
@@ -95,8 +120,8 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(F.regexp_replace(number, r"\d$", ""), ((10 - total % 10) % 10).cast("string"))
 
 
-def surrogate(entity: Column, key: str, draw: Column) -> Column:
-    """The replacement of an entity at its ``draw``-th draw (from 0)."""
+def surrogate(entity: Column, key: str, draw: Column, given_draw: Column) -> Column:
+    """The replacement of an entity at its ``draw``-th draw (from 0); given names are drawn apart."""
     kind = _kind(entity)
     prefix = _prefix(entity, kind)
     body = F.substr(entity, F.length(prefix) + 1)
@@ -107,22 +132,28 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
                      F.substr(stream, F.lit(1), F.floor(draw / 8).cast("int")), ending)
     address = F.concat_ws(".", *[(_byte(stream, F.lit(k)) % 254 + 1).cast("string") for k in range(4)])
 
-    def person(script: str) -> Column:
-        pick = lambda words, k: F.element_at(F.array(*map(F.lit, words)), _byte(stream, k) % len(words) + 1)
-        last = F.array_join(F.transform(F.sequence(F.lit(1), 3 + F.floor(draw / 4).cast("int")), lambda k: pick(SYLLABLES[script], k)), "")
-        given = F.when(entity.rlike(WOMAN), pick(NAMES["woman", script], F.lit(40))).otherwise(pick(NAMES["man", script], F.lit(40)))
-        return F.concat(F.when(body.contains(" "), F.concat(given, F.lit(" "))).otherwise(F.lit("")), F.initcap(last))
+    def surname(script: str) -> Column:
+        return F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), 3 + F.floor(draw / 4).cast("int")),
+                                                  lambda k: _pick(SYLLABLES[script], _byte(stream, k))), ""))
 
+    given = F.when(body.contains(" "), F.concat(_given_name(_full_name(entity, body), key, given_draw), F.lit(" "))).otherwise(F.lit(""))
+    person = F.concat(given, F.when(body.rlike(r"\p{IsCyrillic}\S*$"), surname("cyrillic")).otherwise(surname("latin")))
     return F.concat(prefix, F.when(kind == "address", address).when(kind == "card", _with_check_digit(plain)).when(
-        kind == "person", F.when(body.rlike(r"\p{IsCyrillic}"), person("cyrillic")).otherwise(person("latin"))).otherwise(plain))
+        kind == "person", person).otherwise(plain))
 
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame:
-    """Entities (kind, name) whose first surrogate is taken, with the draw that gives a free one."""
+    """Entities (kind, name) whose first surrogate is taken, with the draw that gives a free one.
+
+    Rows of kind "given" are full names. Their given names are held against those of the same
+    surname only, as surrogates of surnames differ from each other and from all real ones.
+    """
     known = written(entities.select("entity", "kind", "name").withColumn("draw", F.lit(0)), "entities")
     while True:
-        drawn = known.withColumn("new", surrogate(F.col("entity"), key, F.col("draw")))
-        drawn = drawn.withColumn("new", canonical(F.substr("new", F.length(_prefix(F.col("new"), F.col("kind"))) + 1), F.col("kind")))
+        drawn = known.withColumn("new", surrogate(F.col("entity"), key, F.col("draw"), F.lit(0)))
+        drawn = drawn.withColumn("new", F.when(F.col("kind") == "given", F.concat_ws(
+            " ", _given_name(F.col("name"), key, F.col("draw")), F.regexp_extract("name", r"\S+$", 0))).otherwise(
+            canonical(F.substr("new", F.length(_prefix(F.col("new"), F.col("kind"))) + 1), F.col("kind"))))
         drawn = written(drawn, "surrogates")
         # The least name keeps a surrogate that several drew, unless it is itself an entity in the texts.
         first = drawn.groupBy("kind", "new").agg(F.min("name").alias("holder"), F.count(F.lit(1)).alias("n"))
@@ -147,15 +178,21 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     n, found, looked, draws, at = free_names(docs, "n_entities", "entities", "text_of", "draws", "text_key")
     body = F.col(quoted(text)).cast("string")
     matches = F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))
+    kind, part = F.col("kind"), F.substr("entity", F.length(_prefix(F.col("entity"), F.col("kind"))) + 1)
+    full_name = F.when((kind == "person") & part.contains(" "), _full_name(F.col("entity"), part))
     held = written(docs.select(F.xxhash64(body).alias("at"), F.explode(F.array_distinct(matches)).alias("entity")).distinct()
                    .withColumn("kind", _kind(F.col("entity")))
-                   .withColumn("name", canonical(F.substr("entity", F.length(_prefix(F.col("entity"), F.col("kind"))) + 1), F.col("kind"))),
-                   "found-entities")
+                   .select("at", "entity", F.inline(F.array(F.struct(kind.alias("kind"), canonical(part, kind).alias("name")),
+                                                            F.struct(F.lit("given").alias("kind"), full_name.alias("name")))))
+                   .filter("name is not null"), "found-entities")
     again = _redrawn(held.groupBy("kind", "name").agg(F.min("entity").alias("entity")), key)
+    given_of = lambda e: F.concat(F.lit("given "), e)
     redrawn = written(held.join(again, ["kind", "name"]).groupBy(F.col("at").alias(looked)).agg(
-        F.map_from_entries(F.collect_set(F.struct("entity", "draw"))).alias(draws)), "redrawn-entities")
+        F.map_from_entries(F.collect_set(F.struct(F.when(kind == "given", given_of(F.col("entity"))).otherwise(F.col("entity")), "draw")))
+        .alias(draws)), "redrawn-entities")
     joined = docs.withColumn(at, F.xxhash64(body)).join(redrawn, F.col(at) == F.col(looked), "left").withColumn(found, matches)
-    new = F.transform(found, lambda e: surrogate(e, key, F.coalesce(F.element_at(F.col(draws), e), F.lit(0))))
+    draw = lambda e: F.coalesce(F.element_at(F.col(draws), e), F.lit(0))
+    new = F.transform(found, lambda e: surrogate(e, key, draw(e), draw(given_of(e))))
     whole = F.array_join(F.zip_with(F.split(body, PATTERN, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     count = F.coalesce(F.size(found), F.lit(0))
     return joined.withColumn(n, F.greatest(count, F.lit(0))).select(

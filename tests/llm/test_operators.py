@@ -165,6 +165,17 @@ def test_surrogates_are_consistent(spark):
     assert woman.split()[2] == man.split()[1] != "Smith" and woman.startswith("Mrs ") and "Иванов" not in out[1]
 
 
+def test_people_of_one_surname_stay_apart(spark):
+    given = [a + b for a in ("Jo", "Pe", "Al", "Ka", "Ru") for b in ("hn", "ter", "an", "rim", "dolf", "bo")]
+    people = [f"{title} {name} Smith" for name in given for title in ("Mr.", "Ms.")] + ["Mr. Smith", "Mr. John Jones"]
+    docs = spark.createDataFrame([(p, f"{p}, {p}; {people[k - 1]}.") for k, p in enumerate(people)], "person string, text string")
+    new = {r.person: r.text[:-1].replace(";", ",").split(", ") for r in replace_personal_data(docs, "k").collect()}
+    assert all(new[p] == [new[p][0], new[p][0], new[people[k - 1]][0]] for k, p in enumerate(people))
+    assert len({n[0].split(" ", 1)[1] for n in new.values()}) == len(people)
+    smiths = {n[0].split()[-1] for p, n in new.items() if p.endswith("Smith")}
+    assert len(smiths) == 1 and not smiths & {"Smith", "Jones", new["Mr. John Jones"][0].split()[-1]}
+
+
 def test_secrets_are_replaced_whatever_their_name(spark):
     secret = "9f3A8ecf7c5b09fe5949"  # made up for the test
     names = ["token = ", 'TOKEN = "', "Secret: ", "access_token=", "DB_PASSWORD=", "X-Auth-Token: ", "clientSecret='", "API_KEY=", "apiKey: ",
