@@ -24,6 +24,7 @@ from docstage.operators.components import components_of_links
 
 SKETCH = 256
 CHUNK = 2000
+FEW = 16
 PLACE = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -185,35 +186,36 @@ def _near_enough(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFra
         check, "a long, b long")
 
 
-def _least_common(lists: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least value that lists a[k] and b[k] share, for each k. A pair of sets is
-    compared only under this one of their common signatures."""
+def _met_before(lists: pa.Array, a: np.ndarray, b: np.ndarray, sig: np.ndarray) -> np.ndarray:
+    """Whether lists a[k] and b[k] share a value below sig[k], under which the pair is compared anyway."""
     x, y = lists.take(pa.array(a)), lists.take(pa.array(b))
     value = np.concatenate([x.flatten().to_numpy(), y.flatten().to_numpy()])
     pair = np.concatenate([np.repeat(np.arange(len(a)), v.value_lengths().to_numpy()) for v in (x, y)])
+    below = value < sig[pair]
+    value, pair = value[below], pair[below]
     by = np.lexsort((value, pair))
     value, pair = value[by], pair[by]
-    both = np.flatnonzero((value[1:] == value[:-1]) & (pair[1:] == pair[:-1]))
-    _, first = np.unique(pair[both], return_index=True)
-    return value[both[first]]
+    met = np.zeros(len(a), bool)
+    met[pair[1:][(value[1:] == value[:-1]) & (pair[1:] == pair[:-1])]] = True
+    return met
 
 
 def _rest_pairs(shared: DataFrame, classes: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a signature, are in different classes and were not
     compared as members with their hub. Large groups are cut into chunks of
-    about CHUNK sets, and each pair of chunks is a group of its own."""
+    about CHUNK sets, and each pair of chunks is a group of its own. The FEW least
+    signatures of a set go with it, to tell most pairs that were met under another one."""
     found = shared.join(classes, F.col("set") == F.col("node"), "left").select(
         "sig", "set", F.coalesce("component", "set").alias("class"))
     groups = found.groupBy("sig").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.count(F.lit(1)).alias("n"))
     open_ = groups.filter("lo != hi").select("sig", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
-    mine = F.pmod(F.xxhash64("set"), F.col("chunks")).cast("int")
-    found = written(found.join(open_, "sig"), "open-signatures")
-    own_sigs = found.groupBy(F.col("set").alias("of")).agg(F.collect_set("sig").alias("sigs"))
-    rows = (found.withColumn("mine", mine)
+    own = found.join(open_, "sig").groupBy("set", "class").agg(F.sort_array(F.collect_list(F.struct("sig", "chunks"))).alias("all"))
+    own = own.withColumn("sigs", F.slice("all.sig", 1, FEW))
+    rows = (own.join(profiles, "set").select("*", F.explode("all").alias("one")).select("*", "one.sig", "one.chunks")
+            .withColumn("mine", F.pmod(F.xxhash64("set"), F.col("chunks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .withColumn("group", F.xxhash64("sig", F.least("mine", "other"), F.greatest("mine", "other")))
             .withColumn("cross", F.col("mine") != F.col("other"))
-            .join(profiles, "set").join(own_sigs, F.col("set") == F.col("of"))
             .select("group", "set", "class", "mine", "cross", "size", "sig", "sketch", "sigs"))
 
     def compare(batch: pa.RecordBatch):
@@ -227,7 +229,7 @@ def _rest_pairs(shared: DataFrame, classes: DataFrame, profiles: DataFrame, perc
                 a = at[low:low + 20_000]
                 a = a[(klass[a] != klass[a + step]) & (~cross[a] | (mine[a] != mine[a + step]))]
                 a = a[_may_be_similar(size[a], size[a + step], sketch[a], sketch[a + step], percent)]
-                a = a[_least_common(sigs, a, a + step) == sig[a]] if len(a) else a
+                a = a[~_met_before(sigs, a, a + step, sig[a])] if len(a) else a
                 if len(a):
                     x, y = own[a], own[a + step]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
