@@ -1,8 +1,8 @@
 """Incremental loads from the landed page log into the staging tables.
 
-Each load reads the kept documents of the page log, sets aside documents it
-cannot stage (with a reason), builds staging rows, and appends them through
-``StagingTable`` so readers never see part of a batch:
+Each load parses the kept documents of the page log once, sets aside documents it
+cannot stage (with a reason) and builds staging rows. Rows, rejects and an audit row
+are published in one step, so a load that fails anywhere leaves all of them as they were:
 
 * products and customers: insert-only by key. Runs are taken in fetch order;
   a key is loaded from the first run that carries it when it is not stored
@@ -11,13 +11,13 @@ cannot stage (with a reason), builds staging rows, and appends them through
 * invoice lines: every line of every run is appended (no existence check),
   or, with ``new_only``, only invoices whose id is not stored yet.
 
-Counts of extracted, inserted and rejected rows are recorded in an audit table.
+The audit holds the counts of extracted, inserted and rejected rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,8 @@ from docstage.operators import flatten as FL
 from docstage.operators.keys import first_batch_rows, new_rows_only, stored_keys
 from docstage.plans.documents import reject_reason
 from docstage.session import scratch_path, table_path
-from docstage.sinks.staging_table import StagingTable
+from docstage.sinks.staging_table import Companion, StagingTable
+from docstage.sources.broadcast import materialize
 from docstage.sources.pages import PageLog
 
 AUDIT = schemas.struct_of("entity STRING, loaded_at TIMESTAMP, extracted BIGINT, inserted BIGINT, "
@@ -47,27 +48,28 @@ class LoadResult:
     rejected: int = 0
     ok: bool = True
     error: str | None = None
-    commits: list = field(default_factory=list)
     objects: int = 0
 
 
 @dataclass
 class Targets:
-    """Where one load writes: the staging table, rejects and audit tables."""
+    """Where one load writes: the staging table, with its rejects and audit."""
     table: StagingTable
-    rejects: StagingTable | None = None
-    audit: StagingTable | None = None
+
+    @property
+    def rejects(self) -> Companion:
+        return Companion(self.table, "rejects", DOC_REJECTS)
+
+    @property
+    def audit(self) -> Companion:
+        return Companion(self.table, "audit", AUDIT)
 
 
 def scratch_targets(spark: SparkSession, folder: str, table: str) -> Targets:
     """A fresh staging table over the landed ``table`` of ``folder`` (used as a
     read-only base, so nothing is copied), with its own rejects and audit."""
-    root = scratch_path(spark, table)
-    return Targets(
-        StagingTable(spark, f"{root}/table", schemas.STAGING[table], [table_path(folder, table)]),
-        StagingTable(spark, f"{root}/rejects", DOC_REJECTS),
-        StagingTable(spark, f"{root}/audit", AUDIT),
-    )
+    return Targets(StagingTable(spark, f"{scratch_path(spark, table)}/table", schemas.STAGING[table],
+                                [table_path(folder, table)]))
 
 
 def _from_first_run(rows: DataFrame, log: PageLog, key: str) -> DataFrame:
@@ -76,47 +78,37 @@ def _from_first_run(rows: DataFrame, log: PageLog, key: str) -> DataFrame:
     return first_batch_rows(rows.join(runs, "run_id"), key, "_run_order")
 
 
-def _append(t: Targets, rows: DataFrame, entity: str) -> tuple[list, int]:
-    """Publish ``rows`` in one step; returns the commits (one or none) and the row count."""
-    c = t.table.append(rows, tag=entity)
-    return ([c], c.rows) if c else ([], 0)
+def _audit_row(spark: SparkSession, r: LoadResult) -> DataFrame:
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return spark.createDataFrame([(r.entity, now, r.objects, r.inserted, r.rejected, r.ok, r.error)], AUDIT)
 
 
-def _audit(t: Targets, r: LoadResult) -> None:
-    if t.audit is None:
-        return
-    row = [(r.entity, _dt.datetime.now(_dt.timezone.utc), r.objects, r.inserted, r.rejected, r.ok, r.error)]
-    t.audit.append(t.audit.spark.createDataFrame(row, AUDIT), tag=r.entity)
+def _publish_load(t: Targets, entity: str, rows: DataFrame, rejects: DataFrame, extracted: int, objects: int) -> LoadResult:
+    """Write rows, rejects and the audit row of one load and publish them in one step."""
+    r = LoadResult(entity, t.table.read_commits([]), extracted, objects=objects)
+    with t.table.commit("append", entity) as pending:
+        r.inserted = pending.write(rows)
+        r.rejected = pending.beside("rejects", rejects.withColumn("entity", F.lit(entity)), DOC_REJECTS)
+        pending.beside("audit", _audit_row(t.table.spark, r), AUDIT)
+    r.appended = t.table.read_commits([pending.name])
+    return r
 
 
-def _write_doc_rejects(t: Targets, entity: str, rejects: DataFrame) -> int:
-    if t.rejects is None:
-        return rejects.count()
-    c = t.rejects.append(rejects.withColumn("entity", F.lit(entity)), tag=entity)
-    return c.rows if c else 0
+def document_rejects(docs: DataFrame, carry: list[str]) -> DataFrame:
+    """Customer or product documents that cannot be staged, with the reason and their text."""
+    reason = reject_reason(F.col("doc"))
+    return docs.filter(reason.isNotNull()).select(
+        *carry, "response_id", F.col("pos").cast("int").alias("pos"), F.lit(None).cast("int").alias("item_pos"),
+        reason.alias("reason"), V.json_text(F.col("doc")).alias("doc"))
 
 
 def _keyed_load(log: PageLog, t: Targets, entity: str, key: str, flatten) -> LoadResult:
-    from pyspark.sql import Observation
-
-    docs = log.documents([entity])
-    reason = reject_reason(F.col("doc"))
-    seen = Observation()
-    counted = docs.observe(seen, F.count_if(V.is_object(F.col("doc"))).alias("objects"),
-                           F.count_if(reason.isNull()).alias("n"))
-    rejects = counted.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "run_id", "response_id", F.col("pos").cast("int").alias("pos"),
-        F.lit(None).cast("int").alias("item_pos"), "reason", V.json_text(F.col("doc")).alias("doc"))
-    rows = flatten(docs.filter(reason.isNull()), carry=["run_id"])
+    docs = materialize(log.documents([entity]), "documents")  # bodies are parsed once
+    staged = reject_reason(F.col("doc")).isNull()
+    objects, extracted = docs.agg(F.count_if(V.is_object(F.col("doc"))), F.count_if(staged)).first()
+    rows = flatten(docs.filter(staged), carry=["run_id"])
     fresh = new_rows_only(rows, stored_keys(t.table.read(), key), key)
-    commits, inserted = _append(t, _from_first_run(fresh, log, key), entity)
-    # After the rows, so that a retry of a failed load doesn't store the rejects twice.
-    rejected = _write_doc_rejects(t, entity, rejects)
-    extracted = int(seen.get["n"])
-    result = LoadResult(entity, t.table.read_commits([c.name for c in commits]), extracted, inserted,
-                        rejected, commits=commits, objects=int(seen.get["objects"]))
-    _audit(t, result)
-    return result
+    return _publish_load(t, entity, _from_first_run(fresh, log, key), document_rejects(docs, ["run_id"]), extracted, objects)
 
 
 def load_products_into(log: PageLog, t: Targets) -> LoadResult:
@@ -132,24 +124,13 @@ def load_customers_into(log: PageLog, t: Targets) -> LoadResult:
 def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) -> LoadResult:
     """Append invoice lines; with ``new_only`` only invoices not yet staged,
     run by run in fetch order."""
-    from pyspark.sql import Observation
-
-    docs = log.documents(["invoices"])
-    seen = Observation()
-    counted = docs.observe(seen, F.sum(FL.line_count(F.col("doc"))).alias("n"))
-    rejects = FL.invoice_rejects(counted, carry=["run_id"]).select(
-        "run_id", "response_id", F.col("pos").cast("int").alias("pos"), "item_pos", "reason", "doc")
+    docs = materialize(log.documents(["invoices"]), "documents")
+    extracted = docs.agg(F.coalesce(F.sum(FL.line_count(F.col("doc"))), F.lit(0))).first()[0]
     lines = FL.flatten_invoice_lines(docs, carry=["run_id"])
     if new_only:
         fresh = new_rows_only(lines, stored_keys(t.table.read(), "invoice_id"), "invoice_id")
         lines = _from_first_run(fresh, log, "invoice_id")
-    commits, inserted = _append(t, lines, "invoices")
-    rejected = _write_doc_rejects(t, "invoices", rejects)
-    extracted = int(seen.get["n"] or 0)
-    result = LoadResult("invoices", t.table.read_commits([c.name for c in commits]), extracted, inserted,
-                        rejected, commits=commits, objects=extracted)
-    _audit(t, result)
-    return result
+    return _publish_load(t, "invoices", lines, FL.invoice_rejects(docs, carry=["run_id"]), extracted, extracted)
 
 
 # -- jobs over a folder of landed tables ------------------------------------------
@@ -192,7 +173,8 @@ def sync_into(log: PageLog, targets: dict[str, Targets]) -> list[LoadResult]:
             out.append(step(log, t))
         except Exception as e:
             r = LoadResult(entity, t.table.read_commits([]), ok=False, error=str(e))
-            _audit(t, r)
+            with t.table.commit("append", f"{entity}-failed") as pending:
+                pending.beside("audit", _audit_row(t.table.spark, r), AUDIT)
             out.append(r)
     return out
 
@@ -200,11 +182,7 @@ def sync_into(log: PageLog, targets: dict[str, Targets]) -> list[LoadResult]:
 def lasting_targets(spark: SparkSession, folder: str, root: str, table: str) -> Targets:
     """The staging table, rejects and audit kept under ``root``, over the landed
     ``table`` of ``folder``. Later loads see what earlier ones inserted."""
-    return Targets(
-        StagingTable(spark, f"{root}/{table}", schemas.STAGING[table], [table_path(folder, table)]),
-        StagingTable(spark, f"{root}/{table}_rejects", DOC_REJECTS),
-        StagingTable(spark, f"{root}/{table}_audit", AUDIT),
-    )
+    return Targets(StagingTable(spark, f"{root}/{table}", schemas.STAGING[table], [table_path(folder, table)]))
 
 
 def _sync_targets(spark: SparkSession, folder: str, target: str | None) -> dict[str, Targets]:

@@ -12,17 +12,24 @@ Committed folders are named ``<seq>-<kind>-<tag>``: ``append`` adds rows;
 ``snapshot`` replaces everything before it (the merged-state jobs use it to
 swap in a new version of the table in one step).
 
-A table may be split by one column (``split_by``): each commit then holds
-one ``_split=<value>`` folder per value (the column stays in the files too),
-and readers can ask for some values only, reading just those folders.
+A commit may carry companion tables (rejects, an audit, progress) in hidden
+folders of its own. They are published by the same rename, so a reader sees a
+batch with all that belongs to it, or nothing.
+
+A table may be split by one column or expression (``split_by``): each commit then
+holds one ``_split=<value>`` folder per value, and readers can ask for some values
+only, reading just those folders. A ``patch`` replaces the given split values and
+leaves the files of all others as they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,9 +47,57 @@ class Commit:
     rows: int
 
 
+def _conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Columns by name into the declared order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _write_counted(df: DataFrame, path: str, split: bool = False) -> int:
+    obs = Observation()
+    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    (w.partitionBy("_split") if split else w).parquet(path)
+    return int(obs.get["rows"])
+
+
+class Pending:
+    """What one commit is going to publish. ``rows`` counts the table's own rows."""
+
+    def __init__(self, table: StagingTable):
+        self.table, self.rows = table, 0
+        self.path = f"{table.location}/_pending-{uuid.uuid4().hex}"
+        self.name: str | None = None
+
+    def write(self, df: DataFrame) -> int:
+        """Write the table's own rows (once per commit)."""
+        df, split = _conform(df, self.table.schema), self.table.split_by is not None
+        if split:
+            by = self.table.split_by
+            df = df.withColumn("_split", F.col(by) if isinstance(by, str) else by)
+        self.rows = _write_counted(df, self.path, split)
+        return self.rows
+
+    def beside(self, name: str, df: DataFrame, schema: StructType) -> int:
+        """Write the rows of a companion table."""
+        return _write_counted(_conform(df, schema), f"{self.path}/_{name}")
+
+
+@dataclass
+class Companion:
+    """A table whose rows are published with the commits of another."""
+    table: StagingTable
+    name: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        fs, _ = self.table._fs()
+        found = fs.globStatus(self.table._path(f"{self.table.location}/[0-9]*/_{self.name}")) or []
+        return self.table.spark.createDataFrame([], self.schema) if not found else \
+            self.table.spark.read.schema(self.schema).parquet(*[str(f.getPath()) for f in found])
+
+
 class StagingTable:
     def __init__(self, spark: SparkSession, location: str, schema: StructType, base: list[str] | None = None,
-                 split_by: str | None = None):
+                 split_by: str | Column | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
@@ -87,18 +142,20 @@ class StagingTable:
 
     def _leaves(self, names: list[str], values=None) -> list[str]:
         """Folders holding the files of ``names`` (split folders when the
-        table is split, only those of ``values`` when given)."""
-        if not self.split_by:
+        table is split, only those of ``values`` when given), as far as no later patch
+        among them replaces them."""
+        if self.split_by is None:
             return [f"{self.location}/{n}" for n in names]
         wanted = None if values is None else {f"_split={v}" for v in values}
-        out = []
+        live: dict[str, list[str]] = {}
         for n in names:
             fs, p = self._fs(f"{self.location}/{n}")
             for st in fs.listStatus(p):
                 leaf = st.getPath().getName()
                 if st.isDirectory() and leaf.startswith("_split=") and (wanted is None or leaf in wanted):
-                    out.append(f"{self.location}/{n}/{leaf}")
-        return out
+                    before = [] if n.split("-")[1] == "patch" else live.get(leaf, [])
+                    live[leaf] = [*before, f"{self.location}/{n}/{leaf}"]
+        return [path for paths in live.values() for path in paths]
 
     def paths(self, values=None) -> list[str]:
         names = self.committed()
@@ -130,46 +187,33 @@ class StagingTable:
 
     # -- writing ---------------------------------------------------------------
 
-    def _conform(self, df: DataFrame) -> DataFrame:
-        """Columns by name into the declared order and types."""
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-
-    def _write_pending(self, df: DataFrame) -> tuple[str, int]:
-        if self.split_by:
-            df = df.withColumn("_split", F.col(self.split_by))
-        pending = f"{self.location}/_pending-{uuid.uuid4().hex}"
-        obs = Observation()
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    @contextmanager
+    def commit(self, kind: str, tag: str) -> Iterator[Pending]:
+        """Publish all that the block writes in one step, or nothing if it fails or writes
+        nothing. ``kind`` is append, snapshot (replaces the table) or patch (replaces split values)."""
+        pending = Pending(self)
         try:
-            w = out.write.mode("errorifexists")
-            if self.split_by:
-                w = w.partitionBy("_split")
-            w.parquet(pending)
-        except BaseException:
-            self._remove_own(pending)
-            raise
-        return pending, int(obs.get["rows"])
+            yield pending
+            fs, p = self._fs(pending.path)
+            if fs.exists(p):
+                pending.name = self._publish(pending.path, kind, tag)
+        finally:
+            if pending.name is None:
+                self._remove_own(pending.path)
 
     def append(self, df: DataFrame, tag: str = "batch") -> Commit | None:
         """Append all rows of ``df`` (by column name) in one step. An empty
         batch writes nothing and returns None."""
-        pending, rows = self._write_pending(self._conform(df))
-        name = None
-        try:
-            if rows:
-                name = self._publish(pending, "append", tag)
-        finally:
-            if name is None:
-                self._remove_own(pending)
-        return Commit(name, f"{self.location}/{name}", rows) if name else None
+        with self.commit("append", tag) as pending:
+            if not pending.write(df):
+                self._remove_own(pending.path)
+        return self._done(pending) if pending.name else None
 
     def replace(self, df: DataFrame, tag: str = "merged") -> Commit:
         """Publish ``df`` as the whole table in one step."""
-        pending, rows = self._write_pending(self._conform(df))
-        name = None
-        try:
-            name = self._publish(pending, "snapshot", tag)
-        finally:
-            if name is None:
-                self._remove_own(pending)
-        return Commit(name, f"{self.location}/{name}", rows)
+        with self.commit("snapshot", tag) as pending:
+            pending.write(df)
+        return self._done(pending)
+
+    def _done(self, pending: Pending) -> Commit:
+        return Commit(pending.name, f"{self.location}/{pending.name}", pending.rows)

@@ -10,7 +10,7 @@ from docstage import schemas
 from docstage.operators import flatten as FL
 from docstage.operators.keys import first_batch_rows, new_rows_only, stored_keys
 from docstage.plans import loads as L
-from docstage.sinks.staging_table import StagingTable
+from docstage.sinks.staging_table import Pending, StagingTable
 from docstage.sources.pages import PageLog
 from tests.conftest import land, page_row, results_body
 
@@ -103,8 +103,7 @@ def test_customer_load_integer_ids_match_stored_text(spark, tmp_dir):
                         page_row(2, 1, "customers", 2, results_body([]))], tmp_dir)
     base = os.path.join(tmp_dir, "stg_customers.parquet")
     spark.createDataFrame([("7",) + (None,) * 12], schemas.CUSTOMERS).write.parquet(base)
-    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.CUSTOMERS, [base]),
-                  StagingTable(spark, os.path.join(tmp_dir, "rej"), L.DOC_REJECTS))
+    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.CUSTOMERS, [base]))
     r = L.load_customers_into(PageLog.read(spark, path), t)
     assert [(x.customer_id, x.customer_name) for x in r.appended.collect()] == [("8", "A B")]
     assert r.rejected == 2 and r.extracted == 2
@@ -133,17 +132,18 @@ def test_failed_load_of_several_runs_leaves_nothing(spark, tmp_dir, monkeypatch)
             page_row(3, 20, "products", 1, results_body([{"id": "p2"}]), seconds=100),
             page_row(4, 20, "products", 2, results_body([]), seconds=101)]
     log = PageLog.read(spark, land(spark, rows, tmp_dir))
-    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.PRODUCTS),
-                  StagingTable(spark, os.path.join(tmp_dir, "rej"), L.DOC_REJECTS))
+    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.PRODUCTS))
 
     def fail(*args):
         raise OSError("made-up failure for the test")
 
-    with monkeypatch.context() as m:
-        m.setattr(t.table, "_publish", fail)
-        with pytest.raises(OSError):
-            L.load_products_into(log, t)
-    assert t.table.committed() == [] and pending_dirs(t.table.location) == []
+    for owner, step in ((t.table, "_publish"), (Pending, "write"), (Pending, "beside")):
+        with monkeypatch.context() as m:
+            m.setattr(owner, step, fail)
+            with pytest.raises(OSError):
+                L.load_products_into(log, t)
+        assert t.table.committed() == [] and pending_dirs(t.table.location) == []
+        assert t.rejects.read().count() == t.audit.read().count() == 0
     assert L.load_products_into(log, t).inserted == 2
     assert len(t.table.committed()) == 1  # both runs were published in one step
     assert t.rejects.read().count() == 1
@@ -160,13 +160,43 @@ def test_sync_into_lasting_target(spark, data_dir, tmp_dir):
     assert sorted(audit) == sorted(tuple(r) for r in [*first.values(), *second.values()])
 
 
+def test_patch_replaces_some_split_values_only(spark, tmp_dir):
+    t = StagingTable(spark, os.path.join(tmp_dir, "t"), SMALL, split_by=F.col("v") % 3)
+    t.replace(spark.createDataFrame([("a", 0), ("b", 1), ("c", 2), ("d", 4)], SMALL))
+    t.append(spark.createDataFrame([("e", 1)], SMALL))
+    files = set(t.paths([0, 2]))
+    with t.commit("patch", "one") as pending:
+        pending.write(spark.createDataFrame([("B", 1)], SMALL))
+    t.append(spark.createDataFrame([("f", 7)], SMALL))
+    assert _bag(t.read()) == [("B", 1), ("a", 0), ("c", 2), ("f", 7)]
+    assert files == set(t.paths([0, 2])) and _bag(t.read([1])) == [("B", 1), ("f", 7)]
+
+
+def test_failed_sync_reports_and_changes_nothing(spark, data_dir, tmp_dir, monkeypatch):
+    folder, target = os.path.join(data_dir, "sf0.001"), os.path.join(tmp_dir, "kept")
+    beside = Pending.beside
+
+    def fail_on_rejects(self, name, df, schema):
+        if name == "rejects":
+            raise OSError("made-up failure for the test")
+        return beside(self, name, df, schema)
+
+    with monkeypatch.context() as m:
+        m.setattr(Pending, "beside", fail_on_rejects)
+        assert [(r.inserted, r.ok) for r in L.sync_all_entities(spark, folder, target).collect()] == [(0, False)] * 3
+    for entity, table in schemas.ENTITY_TABLE.items():
+        kept = L.lasting_targets(spark, folder, target, table)
+        assert kept.table.read().count() == spark.read.parquet(os.path.join(folder, f"{table}.parquet")).count()
+        assert kept.rejects.read().count() == 0 and not kept.audit.read().first().ok
+    assert all(r.ok for r in L.sync_all_entities(spark, folder, target).collect())
+
+
 def test_rejected_invoice_parts_keep_their_text(spark, tmp_dir):
     # made-up invoices: one is no object, one has a bad second item
     docs = ["junk", {"id": "i1", "items": [{"id": "a"}, 7, {"id": "b"}]}]
     path = land(spark, [page_row(1, 1, "invoices", 1, results_body(docs)),
                         page_row(2, 1, "invoices", 2, results_body([]))], tmp_dir)
-    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.INVOICE_LINES),
-                  StagingTable(spark, os.path.join(tmp_dir, "rej"), L.DOC_REJECTS))
+    t = L.Targets(StagingTable(spark, os.path.join(tmp_dir, "t"), schemas.INVOICE_LINES))
     L.load_invoice_lines_into(PageLog.read(spark, path), t)
     got = sorted((r.reason, json.loads(r.doc)) for r in t.rejects.read().collect())
     assert got == [("after_bad_item", {"id": "b"}), ("item_not_object", 7), ("not_object", "junk")]
