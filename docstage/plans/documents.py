@@ -138,6 +138,28 @@ def payment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     ).select("invoice_id", "invoice_total", "paid", "payments", "gap")
 
 
+def customer_receivables(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """What each customer still owes on the latest versions of fetched invoices, by
+    the age of the open amounts in days before ``as_of``. Payments on credit are
+    promises, so they count as open; annulled invoices and those without a total don't count."""
+    doc = F.col(DOC)
+    extra = {"status": _status(doc), "customer_id": V.text(doc, "$.customer.id"), "invoice_date": V.text(doc, "$.date"),
+             "total": V.number_or_null(V.at(doc, "$.total")), "pays": _payments(doc)}
+    latest = latest_per_key(_invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id", list(extra))
+    promised = lambda p: F.coalesce(F.lower(C.trim_unicode(p["name"])).startswith("crédito"), F.lit(False))
+    received = F.aggregate(F.filter("pays", lambda p: p["value"].isNotNull() & ~promised(p)), F.lit(0.0), lambda a, p: a + p["value"])
+    annulled = F.coalesce(F.lower(C.trim_unicode(F.col("status"))) == "annulled", F.lit(False))
+    day = dates.parse_day(F.col("invoice_date"))
+    due = latest.filter(~annulled).select("customer_id", (F.col("total") - F.coalesce(received, F.lit(0.0))).alias("open"), day.alias("day"),
+                                          F.date_diff(dates.as_date(as_of), day).alias("age")).filter("open > 0.01")
+    part = lambda when: F.coalesce(F.sum(F.when(when, F.col("open"))), F.lit(0.0))
+    age = F.col("age")
+    return due.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("open").alias("open_amount"), part(age <= 30).alias("open_to_30"),
+        part((age > 30) & (age <= 60)).alias("open_31_to_60"), part(age > 60).alias("open_over_60"),
+        part(age.isNull()).alias("open_undated"), F.min("day").alias("oldest_day"))
+
+
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, payment count and paid value per payment method over the
     latest version of each fetched invoice."""

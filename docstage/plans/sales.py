@@ -28,17 +28,25 @@ from docstage.sources.tables import read_staging
 MEASURES = ["item_quantity", "item_price", "item_total", "item_tax", "item_discount"]
 
 
+def is_annulled() -> Column:
+    """Whether a row's status says annulled, never NULL."""
+    return F.coalesce(F.lower(C.trim_unicode(F.col("status"))) == "annulled", F.lit(False))
+
+
+def is_placeholder() -> Column:
+    """Whether a line stands for an invoice without items."""
+    found = F.col("item_id").eqNullSafe(F.lit("0")) & F.col("product_id").isNull()
+    for m in MEASURES:
+        found = found & F.col(m).eqNullSafe(F.lit(0.0))
+    return found
+
+
 def build_sales_rows(lines: DataFrame) -> DataFrame:
     """Distinct staged lines without annulled invoices, plus invoice_day and
     is_item (false for placeholder rows)."""
-    d = schemas.conform(lines, schemas.INVOICE_LINES).distinct()
-    annulled = F.lower(C.trim_unicode(F.col("status"))) == "annulled"
-    d = d.filter(~F.coalesce(annulled, F.lit(False)))
-    placeholder = (F.col("item_id").eqNullSafe(F.lit("0")) & F.col("product_id").isNull())
-    for m in MEASURES:
-        placeholder = placeholder & F.col(m).eqNullSafe(F.lit(0.0))
+    d = schemas.conform(lines, schemas.INVOICE_LINES).distinct().filter(~is_annulled())
     return d.withColumn("invoice_day", dates.parse_day(F.col("invoice_date"))) \
-        .withColumn("is_item", ~placeholder)
+        .withColumn("is_item", ~is_placeholder())
 
 
 def month(c: Column | str = "invoice_day") -> Column:

@@ -88,9 +88,10 @@ class Companion:
     name: str
     schema: StructType
 
-    def read(self) -> DataFrame:
+    def read(self, commit: str = "[0-9]*") -> DataFrame:
+        """The rows of all commits, or of one."""
         fs, _ = self.table._fs()
-        found = fs.globStatus(self.table._path(f"{self.table.location}/[0-9]*/_{self.name}")) or []
+        found = fs.globStatus(self.table._path(f"{self.table.location}/{commit}/_{self.name}")) or []
         return self.table.spark.createDataFrame([], self.schema) if not found else \
             self.table.spark.read.schema(self.schema).parquet(*[str(f.getPath()) for f in found])
 

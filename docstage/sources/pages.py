@@ -316,10 +316,11 @@ class PageLog:
         return explode_results(rows)
 
 
-def explode_results(rows: DataFrame) -> DataFrame:
-    """Unnest each body's ``results`` array into one row per element."""
+def explode_results(rows: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Unnest each body's ``results`` array into one row per element (with the
+    columns of ``carry``)."""
     v = V.parse(F.col("body"))
     return rows.select(
-        "response_id", "run_id", "entity", "page", "fetched_at",
+        *(carry or []), "response_id", "run_id", "entity", "page", "fetched_at",
         F.posexplode(V.as_array(v, "$.results")).alias("pos", "doc"),
     )
