@@ -20,6 +20,7 @@ from docstage.functions import values as V
 from docstage.operators import flatten as FL
 from docstage.plans.documents import AS_OF
 from docstage.plans.loads import customer_current_state, product_current_state
+from docstage.plans.quality import identity_groups
 from docstage.plans.sales import is_annulled, is_placeholder
 from docstage.session import scratch_path, table_path
 from docstage.sinks.staging_table import Companion, StagingTable
@@ -147,6 +148,41 @@ def sales_mart(spark: SparkSession, folder: str, target: str | None = None) -> D
     return mart.read()["facts"]
 
 
+# -- customers ------------------------------------------------------------------------
+
+MASTER = schemas.struct_of("master_id STRING, registrations BIGINT, name STRING, identification STRING, email STRING, phone STRING, "
+                           "city STRING, invoices BIGINT, revenue DOUBLE").add("last_day", "date")
+MEMBERS = schemas.struct_of("customer_id STRING, master_id STRING")
+MASTER_VALUES = {"name": "customer_name", "identification": "customer_identification", "email": "customer_email",
+                 "phone": "customer_phone_number", "city": "customer_city_name"}
+
+
+def master_records(customers: DataFrame, members: DataFrame, lines: DataFrame) -> DataFrame:
+    """One record per master_id of ``members``: the least filled-in value of each field over its
+    registrations, and the sales of all of them."""
+    filled = lambda c: F.min(F.when(C.trim_unicode(F.col(c)) != "", F.col(c)))
+    people = customers.join(members, "customer_id").groupBy("master_id").agg(
+        F.count_distinct("customer_id").alias("registrations"), *[filled(c).alias(name) for name, c in MASTER_VALUES.items()])
+    sales = lines.filter(~is_annulled()).join(members, "customer_id").groupBy("master_id").agg(
+        F.count_distinct("invoice_id").alias("invoices"), F.sum("item_total").alias("revenue"),
+        F.max(dates.parse_day(F.col("invoice_date"))).alias("last_day"))
+    return people.join(sales, "master_id", "left").withColumn("invoices", F.coalesce("invoices", F.lit(0))).withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0.0)))
+
+
+def customer_master(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish one master record per real customer, with a table ``members`` that gives every
+    customer id its master_id, as one version (under ``target``, if given). Registrations that share an
+    identification, email or phone are one customer."""
+    customers = customer_current_state(spark, folder)
+    members = materialize(identity_groups(customers).select("customer_id", F.col("group_id").alias("master_id")), "members")
+    table = StagingTable(spark, target or scratch_path(spark, "customer-master"), MASTER)
+    with table.commit("snapshot", "master") as pending:
+        pending.write(master_records(customers, members, invoice_lines_current_state(spark, folder)))
+        pending.beside("members", members, MEMBERS)
+    return table.read()
+
+
 # -- stock ----------------------------------------------------------------------------
 
 def stock_days_left(spark: SparkSession, folder: str, as_of=AS_OF, window_days: int = 90) -> DataFrame:

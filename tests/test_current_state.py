@@ -127,6 +127,39 @@ def test_stock_days_left(spark, data_dir, scale):
         assert got[code].units_in_stock == units and close(got[code].units_sold, sold[code]) and close(got[code].days_left, left)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_customer_master(spark, data_dir, tmp_dir, scale):
+    folder, target = os.path.join(data_dir, scale), os.path.join(tmp_dir, "master")
+    customers = [r for r in L.customer_current_state(spark, folder).collect() if r.customer_id not in (None, "None")]
+    group, holders = {r.customer_id: {r.customer_id} for r in customers}, {}
+    for r in customers:
+        digits = "".join(c for c in r.customer_phone_number or "" if c in "0123456789")
+        keys = [("i", (r.customer_identification or "").strip()), ("e", (r.customer_email or "").strip().lower()), ("p", digits * (len(digits) > 6))]
+        for key in (k for k in keys if k[1]):
+            other = holders.setdefault(key, r.customer_id)
+            if group[other] is not group[r.customer_id]:
+                group[other] |= group[r.customer_id]
+                for c in group[r.customer_id]:
+                    group[c] = group[other]
+    sales = defaultdict(lambda: [set(), 0.0, None])
+    for line in current_lines(folder):
+        r = dict(zip(LINE, line))
+        if r["customer_id"] in group and not is_annulled(r["status"]):
+            s = sales[min(group[r["customer_id"]])]
+            s[0].add(r["invoice_id"])
+            s[1] += r["item_total"]
+            s[2] = max(filter(None, (s[2], day(r["invoice_date"]))), default=None)
+    got = {r.master_id: r for r in K.customer_master(spark, folder, target).collect()}
+    assert {m: r.registrations for m, r in got.items()} == {min(g): len(g) for g in group.values()}
+    for m, r in got.items():
+        assert (r.invoices, r.last_day) == (len(sales[m][0]), sales[m][2]) and close(r.revenue, sales[m][1])
+        for name, column in K.MASTER_VALUES.items():
+            values = {c[column] for c in customers if c.customer_id in group[m] and (c[column] or "").strip()}
+            assert r[name] in (values or {None})
+    members = K.Companion(K.StagingTable(spark, target, K.MASTER), "members", K.MEMBERS).read()
+    assert {r.customer_id: r.master_id for r in members.collect()} == {c: min(g) for c, g in group.items()}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_customer_receivables(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
