@@ -20,13 +20,16 @@ from docstage.llm.columns import free_names, quoted, table_path, written
 # Kinds of entities, tried in this order where a word begins, secrets anywhere (the card's separator
 # is the only group). A match is a fixed prefix, which stays, and the part to replace.
 KINDS = {
-    "secret": (r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?", r"[\p{Alnum}_/+-]{8,}+"),
+    "secret": (r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?",
+               r"(?:(?=[^\s\"']*\d)[^\s\"']{4,}+|[\p{Alnum}_/+-]{8,}+)"),
     "access_key": (r"AKIA", r"[0-9A-Z]{16}\b"),
     "person": (r"(?:M(?:rs?|s|iss|onsieur|adame)|Herr|Frau|Señora?|Господин|Госпожа)\b\.? ", r"\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)?"),
     "address": (r"", r"(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"),
-    "card": (r"", r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?![\w@])"),
+    "account": (r"[A-Z]{2}(?=\d{2})", r"\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])"),
+    # 13 digits are more often a time in milliseconds than a card.
+    "card": (r"", r"(?:\d{14,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?![\w@])"),
     "social_number": (r"", r"\d{3}-\d{2}-\d{4}(?![\w@-])"),
-    "phone": (r"(?:\+\d{1,3}[ -]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w@])"),
+    "phone": (r"(?:\+\d{1,3}[ -]?)?", r"(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?<=\+\d{1,3}[ -]?)\d{2,4}(?:[ .-]?\d{2,4}){2,4}|0\d{2,4}[ /-]\d{5,8})(?![\w@])"),
     "email": (r"", r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"),
 }
 WOMAN = r"^(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)\b"
@@ -167,15 +170,27 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame:
         known = written(again.select("entity", "kind", "name", "draw"), "entities")
 
 
+def _with_later_mentions(text: Column, found: Column, new: Column) -> Column:
+    """Replace names of people also where they stand without a title, full names first."""
+    title = f"^{KINDS['person'][0]}"
+    people = F.array_distinct(F.filter(F.zip_with(found, new, lambda a, b: F.struct(a.alias("old"), b.alias("new"))), lambda p: p["old"].rlike(title)))
+    for part in (title, r"^.* "):
+        name = lambda e: F.regexp_replace(e, part, "")
+        text = F.aggregate(people, text, lambda out, p: F.regexp_replace(
+            out, F.concat(F.lit(r"(?<!\p{L})"), name(p["old"]), F.lit(r"(?!\p{L})")), name(p["new"])))
+    return text
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace the KINDS of personal data in each text.
 
     Returns the columns of ``docs`` and ``n_entities`` (with a leading underscore if
     the name is in use). NULL stays NULL, and texts without entities stay as they are.
     Different entities of one kind never get the same surrogate, nor one that the texts
-    hold as an entity. Keep ``key`` secret: with it, surrogates can be guessed at.
+    hold as an entity. A person found once in a text is replaced throughout it, also without
+    a title; such mentions don't count. Keep ``key`` secret: with it, surrogates can be guessed at.
     """
-    n, found, looked, draws, at = free_names(docs, "n_entities", "entities", "text_of", "draws", "text_key")
+    n, found, looked, draws, at, new = free_names(docs, "n_entities", "entities", "text_of", "draws", "text_key", "surrogates")
     body = F.col(quoted(text)).cast("string")
     matches = F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))
     kind, part = F.col("kind"), F.substr("entity", F.length(_prefix(F.col("entity"), F.col("kind"))) + 1)
@@ -192,8 +207,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         .alias(draws)), "redrawn-entities")
     joined = docs.withColumn(at, F.xxhash64(body)).join(redrawn, F.col(at) == F.col(looked), "left").withColumn(found, matches)
     draw = lambda e: F.coalesce(F.element_at(F.col(draws), e), F.lit(0))
-    new = F.transform(found, lambda e: surrogate(e, key, draw(e), draw(given_of(e))))
-    whole = F.array_join(F.zip_with(F.split(body, PATTERN, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    joined = joined.withColumn(new, F.transform(found, lambda e: surrogate(e, key, draw(e), draw(given_of(e)))))
+    whole = F.array_join(F.zip_with(F.split(body, PATTERN, -1), F.col(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    whole = _with_later_mentions(whole, F.col(found), F.col(new))
     count = F.coalesce(F.size(found), F.lit(0))
     return joined.withColumn(n, F.greatest(count, F.lit(0))).select(
         *[F.when(F.col(n) > 0, whole).otherwise(body).alias(c) if c == text else F.col(quoted(c)) for c in docs.columns], n)

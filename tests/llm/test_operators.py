@@ -186,6 +186,32 @@ def test_secrets_are_replaced_whatever_their_name(spark):
         assert row.text.startswith(f"so {row.name}") and len(row.text) == len(f"so {row.name}{secret}!")
 
 
+@pytest.mark.parametrize("before, private, after", [  # all made up
+    ("password=", "hunter2", " x"), ("password: ", "S3cr&t!pw", " x"), ("password=", "Tr0ub4dor&3", "\" x"), ("call ", "+34 612 345 678", "."),
+    ("call ", "0171 2345678", ", x"), ("to DE", "89 3704 0044 0532 0130 00", " now"), ("to FR", "7630006000011234567890189", " now")])
+def test_whole_values_are_replaced(spark, before, private, after):
+    row, = replace_personal_data(spark.createDataFrame([(before + private + after,)], "text string"), "k").collect()
+    new = row.text.removeprefix(before).removesuffix(after)
+    assert len(row.text) == len(before + private + after) and row.n_entities == 1
+    same = sum(a == b for a, b in zip(new, private) if b.isalnum())
+    assert same <= 0.4 * len(private) and row.text.startswith(before) and row.text.endswith(after)
+
+
+def test_times_and_plain_words_stay(spark):
+    texts = ["at 1700000000000 ms", "the password is required", "Secret: none", "in 2024 0 of 12345", "IT 12 of the AB12 kind"]
+    out = replace_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), "k").collect()
+    assert sorted(r.text for r in out) == sorted(texts)
+
+
+def test_later_mentions_of_a_person_follow(spark):
+    text = "Mr. John Smith came with Frau Ana Díaz. Smith left; John Smith and Ana Díaz stayed, said Smithson."
+    row, = replace_personal_data(spark.createDataFrame([(text,)], "text string"), "k").collect()
+    given, smith = row.text.split()[1:3]
+    ana, diaz = row.text.split()[6:8]
+    assert row.text == f"Mr. {given} {smith} came with Frau {ana} {diaz} {smith} left; {given} {smith} and {ana} {diaz[:-1]} stayed, said Smithson."
+    assert {given, smith, ana, diaz[:-1]}.isdisjoint({"John", "Smith", "Ana", "Díaz"})
+
+
 def test_toxicity_held_out(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice(["ta", "ri", "no", "lem", "su"]) for _ in range(3))
