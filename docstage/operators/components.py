@@ -4,8 +4,7 @@ the longest chain.
 Every round joins each node's neighbours to its least neighbour (first for the
 larger neighbours, then for the smaller ones), which about halves distances.
 A node with very many neighbours is handled by a grouped minimum, combined
-map-side, and a join that adaptive execution can split; no node's neighbours
-are gathered. Each round is written as a table, so lost executors cost at most
+map-side, and a join; no node's neighbours are gathered as one value. Each round is written as a table, so lost executors cost at most
 one round.
 """
 

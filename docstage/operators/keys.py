@@ -21,9 +21,8 @@ def first_batch_rows(rows: DataFrame, key: str, batch_order: str) -> DataFrame:
     """Rows of each key from the first batch (least ``batch_order``) that
     holds it; every row of that batch passes, later batches are ignored.
 
-    The first batch is found with a grouped ``min`` (combined map-side), then
-    joined back on the key, so a key with very many rows is split by
-    adaptive skew handling instead of being sorted in one task.
+    The first batch is found with a grouped ``min`` (combined map-side) and
+    joined back on the key, so the rows of a key are neither sorted nor collected.
     """
     first = rows.groupBy(key).agg(F.min(batch_order).alias("_first"))
     return rows.join(first, key).filter(F.col(batch_order) == F.col("_first")).drop("_first")

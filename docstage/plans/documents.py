@@ -3,7 +3,7 @@ invoice and product reports, and the load quarantine."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docstage import schemas
@@ -11,7 +11,7 @@ from docstage.functions import cleaning as C
 from docstage.functions import dates
 from docstage.functions import values as V
 from docstage.operators import flatten as FL
-from docstage.operators.versions import latest_per_key, version_runs
+from docstage.operators.versions import ORDER, latest_per_key, version_runs
 from docstage.sources.pages import PageLog
 
 DOC = "doc"
@@ -202,20 +202,24 @@ def customer_rows(log: PageLog) -> DataFrame:
         .filter(F.col("customer_id").isNotNull())
 
 
+def _product_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Version rows with all that tells their order."""
+    rows = product_rows(PageLog.in_folder(spark, folder))
+    return version_runs(rows, "product_id", schemas.names(schemas.PRODUCTS), "fetched_at")
+
+
 def product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """History of product versions across listings, with validity spans."""
-    rows = product_rows(PageLog.in_folder(spark, folder))
-    v = version_runs(rows, "product_id", schemas.names(schemas.PRODUCTS), "fetched_at")
-    return v.select("product_id", F.col("fetched_at").alias("valid_from"), "valid_to",
-                    "product_price", "product_name", "product_status", "category_name")
+    return _product_versions(spark, folder).select(
+        "product_id", F.col("fetched_at").alias("valid_from"), "valid_to",
+        "product_price", "product_name", "product_status", "category_name")
 
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each change of a product's price between consecutive versions."""
-    from pyspark.sql import Window
-
-    v = product_versions(spark, folder)
-    w = Window.partitionBy("product_id").orderBy("valid_from")
+    """Each change of a product's price between consecutive versions. Versions that one
+    page lists twice follow their places on it."""
+    v = _product_versions(spark, folder).withColumn("valid_from", F.col("fetched_at"))
+    w = Window.partitionBy("product_id").orderBy(*ORDER)
     d = v.select("product_id", "valid_from", F.col("product_price").alias("new_price"),
                  F.lag("product_price").over(w).alias("old_price"),
                  F.lag("valid_from").over(w).alias("prev_from"))

@@ -6,13 +6,14 @@ import json
 import math
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from docstage.plans import documents as D
 from docstage.plans import pages as P
 from tests import bruteforce as B
+from tests.conftest import land_docs
 from tests.test_page_log_bruteforce import rows_of
 
 SCALES = ["sf0.01", "odd"]
@@ -201,3 +202,11 @@ def test_created_since_and_rejects(spark, data_dir, scale):
     assert got == want_rej
     got = {(r.response_id, r.pos, r.item_pos, r.reason) for r in D.malformed_invoice_rejects(spark, folder).collect()}
     assert got == inv_rej
+
+
+def test_price_changes_within_one_page_keep_their_order(spark, tmp_dir):
+    # made-up listing that holds one product several times
+    docs = [{"id": "p", "prices": [{"price_list": [{"value": v}]}]} for v in (5, 3, 9, 1, 7)]
+    land_docs(spark, "products", docs, tmp_dir)
+    got = Counter((r.old_price, r.new_price) for r in D.price_change_events(spark, tmp_dir).collect())
+    assert got == Counter([(5.0, 3.0), (3.0, 9.0), (9.0, 1.0), (1.0, 7.0)])
