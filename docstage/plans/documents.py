@@ -56,7 +56,7 @@ def malformed_invoice_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- invoice versions -----------------------------------------------------------
 
-def _invoice_versions(docs: DataFrame, extra: dict[str, Column]) -> DataFrame:
+def invoice_versions(docs: DataFrame, extra: dict[str, Column]) -> DataFrame:
     """Object invoice documents with a non-blank trimmed id, one row each."""
     d = FL.objects_only(docs)
     tid = C.trim_unicode(V.text(F.col(DOC), "$.id"))
@@ -65,7 +65,7 @@ def _invoice_versions(docs: DataFrame, extra: dict[str, Column]) -> DataFrame:
     return d.select(*cols).filter(F.col("invoice_id").isNotNull() & (F.col("invoice_id") != ""))
 
 
-def _status(doc: Column) -> Column:
+def invoice_status(doc: Column) -> Column:
     return V.text(V.first_truthy(V.at(doc, "$.state"), V.at(doc, "$.status")))
 
 
@@ -75,13 +75,13 @@ def invoice_headers(spark: SparkSession, folder: str) -> DataFrame:
     extra = {
         "invoice_number": V.text(V.first_truthy(V.at(doc, "$.document_number"), V.at(doc, "$.number"))),
         "invoice_date": V.text(doc, "$.date"),
-        "status": _status(doc),
+        "status": invoice_status(doc),
         "customer_id": V.text(doc, "$.customer.id"),
         "seller_name": V.text(doc, "$.seller.name"),
         "total": V.number_or_null(V.at(doc, "$.total")),
         "items": F.coalesce(F.array_size(V.as_array(doc, "$.items")), F.lit(0)).cast("int"),
     }
-    v = _invoice_versions(_docs(spark, folder, "invoices"), extra)
+    v = invoice_versions(_docs(spark, folder, "invoices"), extra)
     latest = latest_per_key(v, "invoice_id", [*extra, "fetched_at"], count_as="versions")
     return latest.select("invoice_id", *extra, "versions", "fetched_at")
 
@@ -104,7 +104,7 @@ def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     flattened line totals plus taxes by more than 0.01 (or has no total)."""
     doc = F.col(DOC)
     extra = {"header_total": V.number_or_null(V.at(doc, "$.total")), "lines_total": _good_items_total(doc)}
-    latest = latest_per_key(_invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id",
+    latest = latest_per_key(invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id",
                             list(extra))
     diff = F.col("header_total") - F.col("lines_total")
     return latest.filter(F.col("header_total").isNull() | (F.abs(diff) > 0.01)).select(
@@ -126,7 +126,7 @@ def payment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     lack a usable total."""
     doc = F.col(DOC)
     extra = {"invoice_total": V.number_or_null(V.at(doc, "$.total")), "pays": _payments(doc)}
-    latest = latest_per_key(_invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id",
+    latest = latest_per_key(invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id",
                             list(extra))
     numeric = F.filter("pays", lambda p: p["value"].isNotNull())
     paid = F.aggregate(numeric, F.lit(0.0), lambda a, p: a + p["value"])
@@ -143,9 +143,9 @@ def customer_receivables(spark: SparkSession, folder: str, as_of=AS_OF) -> DataF
     the age of the open amounts in days before ``as_of``. Payments on credit are
     promises, so they count as open; annulled invoices and those without a total don't count."""
     doc = F.col(DOC)
-    extra = {"status": _status(doc), "customer_id": V.text(doc, "$.customer.id"), "invoice_date": V.text(doc, "$.date"),
+    extra = {"status": invoice_status(doc), "customer_id": V.text(doc, "$.customer.id"), "invoice_date": V.text(doc, "$.date"),
              "total": V.number_or_null(V.at(doc, "$.total")), "pays": _payments(doc)}
-    latest = latest_per_key(_invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id", list(extra))
+    latest = latest_per_key(invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id", list(extra))
     promised = lambda p: F.coalesce(F.lower(C.trim_unicode(p["name"])).startswith("crédito"), F.lit(False))
     received = F.aggregate(F.filter("pays", lambda p: p["value"].isNotNull() & ~promised(p)), F.lit(0.0), lambda a, p: a + p["value"])
     annulled = F.coalesce(F.lower(C.trim_unicode(F.col("status"))) == "annulled", F.lit(False))
@@ -164,7 +164,7 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, payment count and paid value per payment method over the
     latest version of each fetched invoice."""
     extra = {"pays": _payments(F.col(DOC))}
-    latest = latest_per_key(_invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id",
+    latest = latest_per_key(invoice_versions(_docs(spark, folder, "invoices"), extra), "invoice_id",
                             list(extra))
     e = latest.select("invoice_id", F.explode("pays").alias("p")).filter(F.col("p.name").isNotNull())
     return e.groupBy(F.col("p.name").alias("payment_method")).agg(
@@ -175,7 +175,7 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose status changed between the runs that fetched them."""
-    v = _invoice_versions(_docs(spark, folder, "invoices"), {"status": _status(F.col(DOC))})
+    v = invoice_versions(_docs(spark, folder, "invoices"), {"status": invoice_status(F.col(DOC))})
     order = F.struct("fetched_at", "page", "pos", "response_id")
     g = v.groupBy("invoice_id").agg(
         F.min_by("status", order).alias("first_status"),
