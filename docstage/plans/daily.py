@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 from docstage import schemas
 from docstage.functions import values as V
 from docstage.operators import flatten as FL
-from docstage.operators.keys import first_batch_rows, new_rows_only, stored_keys
+from docstage.operators.keys import first_batch_rows
 from docstage.plans.documents import reject_reason
-from docstage.plans.loads import DOC_REJECTS, document_rejects
+from docstage.plans.loads import DOC_REJECTS, Targets, document_rejects
 from docstage.session import scratch_path, table_path
+from docstage.sinks.key_index import KeyIndex
 from docstage.sinks.staging_table import Companion, StagingTable
 from docstage.sources.broadcast import join_checked, materialize
 from docstage.sources.pages import COPY_KEY, PageLog, explode_results
@@ -54,14 +55,15 @@ def pages_by_day(log: PageLog) -> DataFrame:
 
 
 class DailyTarget:
-    """A staging table with its rejects, progress and audit."""
+    """A staging table with its rejects, progress and audit, and, if ``indexed``, an index of its keys."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str, entity: str):
+    def __init__(self, spark: SparkSession, folder: str, root: str, entity: str, indexed: bool = False):
         name = schemas.ENTITY_TABLE[entity]
         self.entity, self.key = entity, schemas.STAGING_KEYS[name]
         self.table = StagingTable(spark, f"{root}/{name}", schemas.STAGING[name], [table_path(folder, name)])
         self.rejects, self.progress, self.syncs = (Companion(self.table, n, s) for n, s in (
             ("rejects", REJECTS), ("progress", PROGRESS), ("syncs", SYNCS)))
+        self.loads = Targets(self.table, KeyIndex(self.table, self.key) if indexed and entity != "invoices" else None)
 
 
 def _load(log: PageLog, t: DailyTarget, pages: DataFrame, days: list[_dt.date]) -> None:
@@ -76,7 +78,7 @@ def _load(log: PageLog, t: DailyTarget, pages: DataFrame, days: list[_dt.date])
         extracted = docs.select("sync_day", FL.line_count(F.col("doc")).alias("n"))
     else:
         rows = FLATTEN[t.entity](docs.filter(reject_reason(F.col("doc")).isNull()), carry=["sync_day", "batch"])
-        rows = first_batch_rows(new_rows_only(rows, stored_keys(t.table.read(), t.key), t.key), t.key, "batch")
+        rows = first_batch_rows(t.loads.new_rows(rows, t.key), t.key, "batch")
         rejects = document_rejects(docs, ["sync_day", "run_id"])
         extracted = docs.select("sync_day", V.is_object(F.col("doc")).cast("int").alias("n"))
     rows = materialize(rows, "new-rows")
@@ -89,6 +91,8 @@ def _load(log: PageLog, t: DailyTarget, pages: DataFrame, days: list[_dt.date])
     syncs = marks.groupBy("sync_day").agg(*[F.coalesce(F.sum(F.when(F.col("what") == c, F.col("n"))), F.lit(0)).alias(c) for c in COUNTS])
     with t.table.commit("append", "sync") as pending:
         pending.write(rows)
+        if t.loads.keys:
+            t.loads.keys.add(pending)
         pending.beside("rejects", rejects, REJECTS)
         pending.beside("progress", pages, PROGRESS)
         pending.beside("syncs", syncs.select("*", F.lit(t.entity).alias("entity"), F.current_timestamp().alias("loaded_at"),
@@ -117,7 +121,7 @@ def daily_landing_sync(spark: SparkSession, folder: str, target: str | None = No
     log = PageLog.in_folder(spark, folder)
     pages = materialize(pages_by_day(log), "pages-by-day")
     days = sorted(r[0] for r in log.meta.select(F.col("landed_at").cast("date")).distinct().collect())
-    targets = [DailyTarget(spark, folder, target or scratch_path(spark, "daily"), entity) for entity in ("customers", "products", "invoices")]
+    targets = [DailyTarget(spark, folder, target or scratch_path(spark, "daily"), entity, indexed=bool(target)) for entity in ("customers", "products", "invoices")]
     for t in targets:
         sync_days(log, t, pages, days)
     audit = reduce(DataFrame.union, [t.syncs.read() for t in targets]).filter("ok")

@@ -29,6 +29,7 @@ from docstage.operators import flatten as FL
 from docstage.operators.keys import first_batch_rows, new_rows_only, stored_keys
 from docstage.plans.documents import reject_reason
 from docstage.session import scratch_path, table_path
+from docstage.sinks.key_index import KeyIndex
 from docstage.sinks.staging_table import Companion, StagingTable
 from docstage.sources.broadcast import materialize
 from docstage.sources.pages import PageLog
@@ -53,8 +54,13 @@ class LoadResult:
 
 @dataclass
 class Targets:
-    """Where one load writes: the staging table, with its rejects and audit."""
+    """Where one load writes: the staging table, with its rejects and audit, and an index of its keys if it has one."""
     table: StagingTable
+    keys: KeyIndex | None = None
+
+    def new_rows(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is not staged yet."""
+        return self.keys.new_rows(rows) if self.keys else new_rows_only(rows, stored_keys(self.table.read(), key), key)
 
     @property
     def rejects(self) -> Companion:
@@ -88,6 +94,8 @@ def _publish_load(t: Targets, entity: str, rows: DataFrame, rejects: DataFrame,
     r = LoadResult(entity, t.table.read_commits([]), extracted, objects=objects)
     with t.table.commit("append", entity) as pending:
         r.inserted = pending.write(rows)
+        if t.keys:
+            t.keys.add(pending)
         r.rejected = pending.beside("rejects", rejects.withColumn("entity", F.lit(entity)), DOC_REJECTS)
         pending.beside("audit", _audit_row(t.table.spark, r), AUDIT)
     r.appended = t.table.read_commits([pending.name])
@@ -107,7 +115,7 @@ def _keyed_load(log: PageLog, t: Targets, entity: str, key: str, flatten) -> Loa
     staged = reject_reason(F.col("doc")).isNull()
     objects, extracted = docs.agg(F.count_if(V.is_object(F.col("doc"))), F.count_if(staged)).first()
     rows = flatten(docs.filter(staged), carry=["run_id"])
-    fresh = new_rows_only(rows, stored_keys(t.table.read(), key), key)
+    fresh = t.new_rows(rows, key)
     return _publish_load(t, entity, _from_first_run(fresh, log, key), document_rejects(docs, ["run_id"]), extracted, objects)
 
 
@@ -128,7 +136,7 @@ def load_invoice_lines_into(log: PageLog, t: Targets, new_only: bool = False) ->
     extracted = docs.agg(F.coalesce(F.sum(FL.line_count(F.col("doc"))), F.lit(0))).first()[0]
     lines = FL.flatten_invoice_lines(docs, carry=["run_id"])
     if new_only:
-        fresh = new_rows_only(lines, stored_keys(t.table.read(), "invoice_id"), "invoice_id")
+        fresh = t.new_rows(lines, "invoice_id")
         lines = _from_first_run(fresh, log, "invoice_id")
     return _publish_load(t, "invoices", lines, FL.invoice_rejects(docs, carry=["run_id"]), extracted, extracted)
 
@@ -181,8 +189,10 @@ def sync_into(log: PageLog, targets: dict[str, Targets]) -> list[LoadResult]:
 
 def lasting_targets(spark: SparkSession, folder: str, root: str, table: str) -> Targets:
     """The staging table, rejects and audit kept under ``root``, over the landed
-    ``table`` of ``folder``. Later loads see what earlier ones inserted."""
-    return Targets(StagingTable(spark, f"{root}/{table}", schemas.STAGING[table], [table_path(folder, table)]))
+    ``table`` of ``folder``. Later loads see what earlier ones inserted. Tables that
+    take each key once have an index of their keys."""
+    kept = StagingTable(spark, f"{root}/{table}", schemas.STAGING[table], [table_path(folder, table)])
+    return Targets(kept, None if table == "stg_invoice_lines" else KeyIndex(kept, schemas.STAGING_KEYS[table]))
 
 
 def _sync_targets(spark: SparkSession, folder: str, target: str | None) -> dict[str, Targets]:

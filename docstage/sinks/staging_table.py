@@ -158,12 +158,16 @@ class StagingTable:
                     live[leaf] = [*before, f"{self.location}/{n}/{leaf}"]
         return [path for paths in live.values() for path in paths]
 
-    def paths(self, values=None) -> list[str]:
+    def live_commits(self) -> list[str]:
+        """Committed batches since the last snapshot, itself included."""
         names = self.committed()
         snaps = [i for i, n in enumerate(names) if n.split("-")[1] == "snapshot"]
-        if snaps:
-            return self._leaves(names[snaps[-1]:], values)
-        return self.base + self._leaves(names, values)
+        return names[snaps[-1]:] if snaps else names
+
+    def paths(self, values=None) -> list[str]:
+        names = self.live_commits()
+        replaced = bool(names) and names[0].split("-")[1] == "snapshot"
+        return ([] if replaced else self.base) + self._leaves(names, values)
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
