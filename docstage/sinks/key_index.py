@@ -36,7 +36,8 @@ class KeyIndex:
     def _write(self, pending: Pending, keys: DataFrame) -> None:
         rows = keys.select(F.col(self.key).alias("key"), self._bucket(self.key).alias("_bucket"))
         (rows.repartition("_bucket").sortWithinPartitions("_bucket", "key").write.partitionBy("_bucket")
-         .option("parquet.bloom.filter.enabled#key", "true").parquet(f"{pending.path}/{self.folder}"))
+         .option("parquet.bloom.filter.enabled#key", "true").option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the keys
+         .parquet(f"{pending.path}/{self.folder}"))
 
     def add(self, pending: Pending) -> None:
         """Index the rows that ``pending`` has written and is going to publish."""
