@@ -2,8 +2,8 @@
 
 Two words are alike when they share many three-letter subsequences, each weighted
 by how far apart its letters stand. Characters put between the letters of an
-insult widen its gaps but keep its subsequences, and letters written apart are
-read as one word. A sentence is compared with landmark words (the Nyström
+insult widen its gaps but keep its subsequences; the new ones they add count for
+half of what they would in a plain cosine. Letters written apart are read as one word. A sentence is compared with landmark words (the Nyström
 method): its kernel value with a landmark is that of its most similar word.
 """
 
@@ -21,9 +21,9 @@ from docstage.llm.columns import free_names, quoted, table_path, written
 
 LONGEST = 24  # letters of a word that are compared at a time
 STEP = 12
-SPAN = 4
-DECAY = 0.7
-FLOOR = 0.5
+SPAN = 5
+DECAY = 0.8
+FLOOR = 0.55
 CACHED_WORDS = 300_000
 GAPS = [(a, b) for a in range(1, SPAN) for b in range(1, SPAN) if a + b <= SPAN]
 SENTENCE = re.compile(r"[.!?\n]+\s+|\n")
@@ -62,7 +62,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Landmarks:
-    """Words that others are compared with, as unit vectors over subsequences."""
+    """Words that others are compared with, as vectors over subsequences."""
 
     words: list[str]
 
@@ -72,7 +72,8 @@ class Landmarks:
         for k, row in enumerate(codes):
             np.add.at(self.table[:, k], row, weights)
         self.table[0] = 0
-        self.table /= np.maximum(np.linalg.norm(self.table, axis=0), 1e-12)
+        self.norm = np.maximum(np.linalg.norm(self.table, axis=0), 1e-12)
+        self.table /= self.norm**1.5
         self.most = self.table.max(1)
         self.near: dict[str, np.ndarray] = {}
         self.far: set[str] = set()
@@ -84,21 +85,30 @@ class Landmarks:
         self.words = words
         self.__post_init__()
 
+    def unit_vectors(self) -> np.ndarray:
+        return self.table / np.maximum(np.linalg.norm(self.table, axis=0), 1e-12)
+
     def kernel(self, words: list[str]) -> np.ndarray:
-        """Squared similarity (0 to 1) of each word to each landmark; similarities below FLOOR count as 0."""
+        """Similarity (0 to 1) of each word to each landmark; those below FLOOR count as 0.
+
+        It lies halfway between the cosine and the share of the landmark's own subsequences
+        that the word has, so letters put into a word cost little. Words with less in them
+        than the landmark get that share.
+        """
         parts, owner = _parts(words)
         out = np.zeros((len(words), len(self.words)))
         by = np.argsort([len(p) for p in parts], kind="stable")  # parts of like length waste no columns
         for low in range(0, len(by), 4000):
             own = by[low:low + 4000]
             codes, weights = subsequences([parts[k] for k in own])
-            norm = np.maximum(np.sqrt((codes > 0) @ weights**2), 1e-12)
-            close = np.flatnonzero(self.most[codes] @ weights >= FLOOR * norm)  # others can't reach FLOOR
+            norm = np.sqrt((codes > 0) @ weights**2)
+            # Others can't reach FLOOR.
+            close = np.flatnonzero(self.most[codes] @ weights >= FLOOR * np.sqrt(np.maximum(norm, self.norm.min())))
             value = np.zeros((len(close), len(self.words)))
             for k, weight in enumerate(weights):
                 value += weight * self.table[codes[close, k]]
-            value = np.minimum(value / norm[close, None], 1)
-            np.maximum.at(out, owner[own[close]], np.where(value >= FLOOR, value**2, 0))
+            value = np.minimum(value / np.sqrt(np.maximum(norm[close, None], self.norm)), 1)
+            np.maximum.at(out, owner[own[close]], np.where(value >= FLOOR, value, 0))
         return out
 
     def sentences(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -215,7 +225,7 @@ def train(labelled: DataFrame, landmarks: int = 96, max_examples: int = 12_000,
         (odds * F.col("bad")).desc(), "word").limit(20 * landmarks).collect()]
     chosen: list[str] = []
     if telling:
-        likeness = Landmarks(telling).table
+        likeness = Landmarks(telling).unit_vectors()
         likeness = likeness.T @ likeness
         free = np.ones(len(telling), bool)
         while free.any() and len(chosen) < landmarks:
@@ -237,8 +247,8 @@ def train(labelled: DataFrame, landmarks: int = 96, max_examples: int = 12_000,
     got = sample.select("text", "y").mapInArrow(examples, "x array<double>, y double").collect()  # at most about max_examples rows
     x, y = np.array([r["x"] for r in got]), np.array([r["y"] for r in got])
     # Nyström: coordinates in which inner products equal the kernel on the landmarks.
-    among = (marks.table.T @ marks.table) ** 2
-    values, vectors = np.linalg.eigh(among)
+    among = marks.kernel(chosen)
+    values, vectors = np.linalg.eigh((among + among.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     weights, bias = fit_machine(x @ root, y)
     weights = root @ weights

@@ -225,6 +225,8 @@ def test_toxicity_held_out(spark):
     model = train(spark.createDataFrame(data[:500], "doc_id long, text string, toxic int"))
     held = spark.createDataFrame(data[500:] + [(-1, None, 0), (-2, "g r o b n i k", 1), (-3, "flek-wurz!", 1)], "doc_id long, text string, toxic int")
     assert all(r.predicted == r.toxic for r in score_toxicity(held, model).collect())
+    inserted = [w[:k] + c + w[k:] for w in insults for k in range(1, len(w)) for c in "aekstx"]
+    assert (model.scores([f"Ta ri {w} nolem." for w in inserted]) >= 0.3).mean() >= 0.9
     alone = train(spark.createDataFrame(data[1:4], "doc_id long, text string, toxic int"))
     assert {r.score for r in score_toxicity(held, alone).collect()} == {0.0}
 
