@@ -6,6 +6,7 @@ Runs are bucketed and sorted by the hash, so a new batch meets them in merge
 joins without moving them. A batch's lines that no run knows yet form one run,
 the known ones another; when a level holds ``fanout`` runs, they are merged
 into one run of the next level. Each document must be added in one batch only.
+A store with a folder of its own can be opened again by a later session.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docstage.llm.columns import free_names, quoted, same_row, scratch_path, table_path, written
+from docstage.sinks.staging_table import StagingTable
 
 SPACE = b" \t\n\r\x0b\x0c"
 
@@ -53,18 +55,49 @@ def line_hashes(docs: DataFrame, min_chars: int, text: str = "text", doc_id: str
 
 
 class LineRuns:
-    """The store: levels of sorted runs in a shared folder."""
+    """The store: levels of sorted runs in a shared folder.
 
-    def __init__(self, spark: SparkSession, buckets: int | None = None, fanout: int = 3):
-        self.spark, self.fanout = spark, fanout
+    With ``folder``, the runs that ``save`` listed there last are opened. Until the next
+    ``save``, other sessions see nothing of what is added, so a failed job can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, buckets: int | None = None, fanout: int = 3, folder: str | None = None):
+        self.spark, self.fanout, self.folder = spark, fanout, folder
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = [[]]
+        self.paths: dict[int, str] = {}  # by the identity of a run
+        if folder:
+            listing = StructType().add("level", "integer").add("path", "string").add("buckets", "integer")
+            self.listing = StagingTable(spark, f"{folder}/listing", listing)
+            for row in sorted(self.listing.read().collect()):  # a few runs per level
+                self.buckets = row.buckets
+                self.levels += [[] for _ in range(row.level + 1 - len(self.levels))]
+                self.levels[row.level].append(self._opened(row.path))
+
+    def _opened(self, path: str) -> DataFrame:
+        """A saved run as a bucketed table of this session."""
+        name = f"line_run_{uuid.uuid4().hex}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.spark.read.parquet(path).schema)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (key) SORTED BY (key) "
+                       f"INTO {self.buckets} BUCKETS LOCATION '{path}'")
+        return self._known(name, path)
+
+    def _known(self, name: str, path: str) -> DataFrame:
+        run = self.spark.table(name)
+        self.paths[id(run)] = path
+        return run
 
     def _run(self, rows: DataFrame) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
+        path = f"{self.folder}/{name}" if self.folder else scratch_path(self.spark, "line-run")
         (rows.repartition(self.buckets, "key").write.format("parquet").bucketBy(self.buckets, "key").sortBy("key")
-         .option("path", scratch_path(self.spark, "line-run")).saveAsTable(name))
-        return self.spark.table(name)
+         .option("path", path).saveAsTable(name))
+        return self._known(name, path)
+
+    def save(self) -> None:
+        """Publish the present runs in one step, for later sessions."""
+        rows = [(i, self.paths[id(run)], self.buckets) for i, level in enumerate(self.levels) for run in level]
+        self.listing.replace(self.spark.createDataFrame(rows, self.listing.schema))
 
     def rows(self) -> DataFrame | None:
         """Every known line once: key, docs (documents holding it), last (the
@@ -105,7 +138,7 @@ class LineRuns:
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 3,
-                      text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+                      text: str = "text", doc_id: str = "doc_id", store: LineRuns | None = None) -> DataFrame:
     """Remove lines that at least ``min_docs`` documents hold, except from the
     largest document id among them.
 
@@ -116,11 +149,14 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     NULL or empty text is one empty line and stays as it is. Rows that share an
     id count as one document; a NULL id is a document of its own and comes
     before all others. Every input row gives one output row.
+
+    With ``store``, the documents added to it earlier count, too, though their texts stay as
+    they were written. Save the store when the result is written.
     """
     spark = docs.sparkSession
     lines = written(line_hashes(docs, min_chars, text, doc_id).withColumn(
         "batch", F.pmod(F.xxhash64("doc"), F.lit(batches))), "line-hashes")
-    store = LineRuns(spark)
+    store = store or LineRuns(spark)
     for b in range(batches):
         store.add(lines.filter(F.col("batch") == b))
     # Written, so that the join below can split a line that very many documents hold.

@@ -3,7 +3,8 @@
 Pages are written as gzipped archives by Spark's text writer: a record ends
 with an empty line, which is the writer's line separator. Records with the same
 payload digest are joined to the first of them, which alone keeps the payload;
-the others become revisit records that refer to it.
+the others become revisit records that refer to it. Pages whose digest surely
+occurs once are written where they are read: only the rest is shuffled.
 """
 
 from __future__ import annotations
@@ -42,6 +43,24 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value.cast("string")), F.lit(""))
 
 
+def _surely_once(rows: DataFrame, repeated: DataFrame, bits: int = 2**27) -> DataFrame:
+    """Add ``once``: true only where ``digest`` isn't among the repeated digests.
+
+    These set one bit each in bitmaps of 4 KB, of which there are at most ``bits`` / 32768,
+    so 16 MB are broadcast whatever the number of pages.
+    """
+    def place(digest: str) -> Column:
+        return F.pmod(F.xxhash64(digest), F.lit(bits))
+
+    bitmaps = repeated.groupBy(F.floor(place("first_digest") / 32768).alias("part")).agg(
+        F.bitmap_construct_agg(place("first_digest") % 32768).alias("bitmap"))
+    bit = (place("digest") % 32768).cast("int")
+    byte = F.conv(F.hex(F.substr("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(bitmaps), F.floor(place("digest") / 32768) == F.col("part"), "left").withColumn(
+        "once", ~F.coalesce(is_set, F.lit(False))).drop("part", "bitmap")
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, page_id: str = "page_id", url: str = "url",
                    html: str = "html", date: str = "1970-01-01T00:00:00Z", records_per_file: int = 20_000) -> None:
     """Write one record per row of ``pages`` into gzipped archives in ``folder``.
@@ -61,7 +80,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, page_id: s
     originals = written(headers.groupBy(F.col("digest").alias("first_digest")).agg(
         F.count(F.lit(1)).alias("copies"), F.min("page_id").alias("first_page"), F.min_by("url", "page_id").alias("first_url"))
         .filter((F.col("copies") > 1) & F.col("first_page").isNotNull()), "originals")
-    rows = rows.join(originals, (F.col("digest") == F.col("first_digest")) & (F.col("bytes") >= min_bytes), "left")
+    rows = _surely_once(rows, originals)
+    rows = rows.filter(~F.col("once")).join(
+        originals, (F.col("digest") == F.col("first_digest")) & (F.col("bytes") >= min_bytes), "left").unionByName(
+        rows.filter("once"), allowMissingColumns=True)
     revisit = F.col("first_page").isNotNull() & ~F.col("first_page").eqNullSafe(F.col("page_id"))
     block = F.when(revisit, F.lit(HTTP)).otherwise(F.concat(F.lit(HTTP), F.col("html")))
     record = F.concat(

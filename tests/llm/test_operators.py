@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from docstage.llm.columns import written
 from docstage.llm.embedding_join import link_embeddings
-from docstage.llm.line_dedup import drop_shared_lines
+from docstage.llm.line_dedup import LineRuns, drop_shared_lines
 from docstage.llm.packing import WordwiseTokenizer, fill_sequences, pack_documents
 from docstage.llm.repetition import judge_repetition
 from docstage.llm.shingle_join import near_duplicate_classes, one_of_each_class
@@ -18,7 +19,7 @@ from docstage.llm.source_mix import mix_sources
 from docstage.llm.substring_dedup import drop_repeated_passages
 from docstage.llm.surrogates import replace_personal_data
 from docstage.llm.toxicity import score_toxicity, train
-from docstage.llm.warc import read_archives, write_archives
+from docstage.llm.warc import _surely_once, read_archives, write_archives
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, key string, copies string, n_words string"
@@ -66,6 +67,24 @@ def test_shared_lines(spark, docs):
     assert [(d, t or "") for d, t in rows(out.fillna("", ["text"]), "doc_id", "text")] == sorted(brute.shared_lines(docs), key=repr)
 
 
+def test_line_store_opened_again(spark, docs, tmp_path):
+    folder = str(tmp_path / "lines")
+    earlier, later = [d for d in docs if (d[0] or 0) < 130], [d for d in docs if (d[0] or 0) >= 130]
+    first = LineRuns(spark, folder=folder)
+    written(drop_shared_lines(table(spark, earlier), store=first), "earlier")
+    first.save()
+    written(drop_shared_lines(table(spark, later), store=LineRuns(spark, folder=folder)), "failed")  # never saved
+    again = LineRuns(spark, folder=folder)
+    assert rows(again.rows(), "key", "docs", "last") == rows(first.rows(), "key", "docs", "last")
+    out = drop_shared_lines(table(spark, later), store=again)
+    expected = [(d, t) for d, t in brute.shared_lines(docs) if (d or 0) >= 130]
+    assert rows(out, "doc_id", "text") == sorted(expected, key=repr)
+    again.save()
+    both = LineRuns(spark)
+    drop_shared_lines(table(spark, docs), store=both)
+    assert rows(LineRuns(spark, folder=folder).rows(), "key", "docs", "last") == rows(both.rows(), "key", "docs", "last")
+
+
 @pytest.mark.parametrize("width", [5, 35])
 def test_repeated_passages(spark, docs, width):
     out = drop_repeated_passages(table(spark, docs), width)
@@ -86,6 +105,15 @@ def test_archives_keep_each_payload_once(spark, tmp_path):
                for r in got if r.record_type == "response")
 
 
+def test_unique_payloads_are_not_shuffled(spark):
+    rows = spark.range(2000).selectExpr("id page_id", "sha1(string(id)) digest")
+    repeated = rows.filter("page_id % 100 = 0").select(F.col("digest").alias("first_digest"))
+    out = _surely_once(rows, repeated, 2**20)
+    found = {r.page_id: r.once for r in out.collect()}
+    assert len(found) == 2000 and not any(found[k] for k in range(0, 2000, 100)) and sum(found.values()) > 1970
+    assert "SortMergeJoin" not in out._jdf.queryExecution().toString()
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((12, 40))
