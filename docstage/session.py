@@ -37,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set by the launcher (a folder every executor
     can reach). In local mode an unset value is replaced by a fresh temporary
-    folder, which is then also registered as the checkpoint folder.
+    folder, registered as the session's checkpoint folder (the setting itself is fixed once Spark runs).
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -45,10 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="docstage-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docstage-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -21,10 +21,8 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="docstage-ckpt-"))
     if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="docstage-ckpt-"))
     yield s
 
 
