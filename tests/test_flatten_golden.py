@@ -3,7 +3,7 @@
 import json
 
 from docstage.operators import flatten as FL
-from docstage.sources.pages import PageLog
+from docstage.sources.pages import PageLog, explode_results, read_api_pages, response_meta
 from tests.conftest import land, land_docs, page_row, results_body
 
 CUSTOMERS = [
@@ -148,3 +148,10 @@ def test_rewritten_landing_is_read_again(spark, tmp_dir):
     changed = PageLog.read(spark, land_docs(spark, "products", [{"id": "a"}, {"id": "b"}, {"id": "c"}], tmp_dir))
     assert changed.meta is not first.meta
     assert changed.documents(["products"]).count() == 3
+
+
+def test_bodies_and_items_are_read_once(spark, tmp_dir):
+    raw = read_api_pages(spark, land_docs(spark, "invoices", INVOICES, tmp_dir))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(response_meta(raw)).count("parseJson(") == 1
+    assert plan(FL.flatten_invoice_lines(explode_results(raw))).count("$.items") == 1
