@@ -24,10 +24,12 @@ from docstage.plans.quality import identity_groups
 from docstage.plans.sales import is_annulled, is_placeholder
 from docstage.session import scratch_path, table_path
 from docstage.sinks.staging_table import Companion, StagingTable
-from docstage.sources.broadcast import materialize
+from docstage.sources.broadcast import join_checked, materialize
 from docstage.sources.pages import PageLog
 
 BUCKETS = 32
+BUCKET_PARTS = 16
+PARTS = ["_bucket", "_part"]
 VERSION = ["fetched_at", "page", "pos", "response_id"]
 VERSIONED_LINES = StructType([*schemas.INVOICE_LINES.fields,
                               *schemas.struct_of("fetched_at TIMESTAMP, page INT, pos INT, response_id BIGINT").fields])
@@ -46,6 +48,13 @@ def fetched_invoice_lines(log: PageLog) -> DataFrame:
     return FL.flatten_invoice_lines(docs.filter(own_id != ""), carry=VERSION)
 
 
+def by_bucket(table: StagingTable, lines: DataFrame) -> DataFrame:
+    """Move each line once, to a part of its bucket that holds all lines of its invoice.
+    Several parts for each bucket keep tasks small enough to sort in memory."""
+    part = F.pmod(F.hash("invoice_id"), F.lit(BUCKET_PARTS))
+    return lines.withColumns(dict(zip(PARTS, (table.split_by, part)))).repartition(*PARTS)
+
+
 def merge_invoice_lines(table: StagingTable, lines: DataFrame) -> int:
     """Let the latest version of each invoice in ``lines`` replace what ``table`` holds
     of it, in one step. Versions that the table has, or newer ones, stay, so the same
@@ -61,14 +70,16 @@ def merge_invoice_lines(table: StagingTable, lines: DataFrame) -> int:
     buckets = [r[0] for r in news.select("bucket").distinct().collect()]
     if begun and not buckets:
         return 0
-    stored = table.read(buckets if begun else None)
-    if not begun:  # loads that ran twice have left equal rows
-        stored = stored.dropDuplicates(schemas.names(schemas.INVOICE_LINES))
+    changed = news.count()
     fresh = lines.join(news.select("invoice_id", "version"), "invoice_id").filter(version == F.col("version")).drop("version")
-    merged = stored.join(news.select("invoice_id"), "invoice_id", "left_anti").unionByName(fresh)
+    stored = join_checked(table.read(buckets if begun else None), news.select("invoice_id"), "invoice_id", "left_anti", rows=changed)
+    stored = by_bucket(table, stored)
+    if not begun:  # loads that ran twice have left equal rows, which are in one part
+        stored = stored.dropDuplicates([*PARTS, *schemas.names(schemas.INVOICE_LINES)])
+    merged = stored.unionByName(by_bucket(table, fresh))
     with table.commit("patch" if begun else "snapshot", "merged") as pending:
-        pending.write(merged.repartition(table.split_by))
-    return news.count()
+        pending.write(merged)
+    return changed
 
 
 def invoice_lines_current_state(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from docstage import schemas
 from docstage.plans import current as K
 from docstage.plans import documents as D
 from docstage.plans import loads as L
+from docstage.sinks.staging_table import Pending
 from docstage.sources.pages import PageLog
 from tests import bruteforce as B
 from tests.conftest import land, page_row, results_body
@@ -105,6 +106,18 @@ def test_merges_rewrite_only_what_changed(spark, tmp_dir):
     assert status == Counter({(f"i{k}", "closed" if k in (3, 99) else "draft"): 2 for k in [*range(40), 99]})
 
 
+def test_first_merge_moves_stored_lines_once(spark, tmp_dir, monkeypatch):
+    line = dict.fromkeys(LINE) | {"invoice_id": "old", "item_id": "1"}
+    base, plans, write = os.path.join(tmp_dir, "base"), [], Pending.write
+    spark.createDataFrame([tuple(line[c] for c in LINE)] * 2, schemas.INVOICE_LINES).write.parquet(base)
+    monkeypatch.setattr(Pending, "write", lambda self, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(self, df))
+    table = K.current_lines_table(spark, os.path.join(tmp_dir, "t"), [base])
+    assert K.merge_invoice_lines(table, K.fetched_invoice_lines(_log(spark, os.path.join(tmp_dir, "log"), [{"id": "new"}], 100))) == 1
+    assert sorted(r.invoice_id for r in table.read().collect()) == ["new", "old"]
+    merged, stored = plans[0].split("Union")[0], plans[0].split("Union")[1].split("\n   +- ")[0]
+    assert "Exchange" not in merged and stored.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_stock_days_left(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
