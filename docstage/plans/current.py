@@ -104,12 +104,13 @@ DIMENSIONS = {"customers": ("customer_id", "customer_key", schemas.CUSTOMERS), "
 
 def sales_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per sold line that is not annulled, with the keys of its customer and product.
-    ``customers`` and ``products`` hold each id once."""
+    ``customers`` and ``products`` hold each id once; lines stay where they are unless these are very many."""
     sold = lines.filter(~is_annulled() & ~is_placeholder())
     cities = customers.select(F.col("customer_id").alias("customer_key"), F.col("customer_city_name").alias("city_name"))
     codes = products.filter("product_code != ''").groupBy("product_code").agg(F.min(F.struct("product_id", "category_name")).alias("p")).select(
         F.col("product_code").alias("code"), F.col("p.product_id").alias("product_key"), "p.category_name")
-    rows = sold.join(cities, F.col("customer_id") == F.col("customer_key"), "left").join(codes, F.col("product_id") == F.col("code"), "left")
+    rows = join_checked(sold, cities, F.col("customer_id") == F.col("customer_key"), "left")
+    rows = join_checked(rows, materialize(codes, "product-codes"), F.col("product_id") == F.col("code"), "left")
     return rows.select(
         "invoice_id", "item_id", dates.parse_day(F.col("invoice_date")).alias("invoice_day"),
         F.coalesce("customer_key", F.lit(UNKNOWN)).alias("customer_key"), "city_name",

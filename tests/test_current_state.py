@@ -84,6 +84,18 @@ def test_mart_with_a_key_twice_is_not_published(spark, tmp_dir):
     assert mart.facts.committed() == before and mart.read()["facts"].first().customer_key == "c"
 
 
+def test_facts_are_made_without_moving_lines(spark, monkeypatch):
+    monkeypatch.setattr(K, "materialize", lambda df, name: df.localCheckpoint())
+    lines, customers, products = (spark.createDataFrame([], s) for s in (schemas.INVOICE_LINES, schemas.CUSTOMERS, schemas.PRODUCTS))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both tables were larger than it
+    try:
+        plan = K.sales_facts(lines, customers, products)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in plan
+
+
 def _log(spark, folder, docs, seconds):
     """A page log of one made-up invoice run."""
     os.makedirs(folder)
